@@ -108,7 +108,7 @@ def _scrub(value):
 
 
 def _result_type(scalars: Sequence[str], objects: Sequence[str]) -> T.StructType:
-    fields = [T.StructField("is_object", T.BooleanType()), T.StructField("members", MEMBERS)]
+    fields = [T.StructField("is_object", T.BooleanType())]
     for name in scalars:
         fields.append(T.StructField(name, MEMBER))
     for name in objects:
@@ -126,11 +126,11 @@ def _parse_one(text, scalars, objects):
         if obj is not None and _SURROGATE_ESCAPE.search(text):
             obj = _scrub(obj)
     if not isinstance(obj, dict):
-        row = {"is_object": False if text is not None else None, "members": None}
+        row = {"is_object": False if text is not None else None}
         row.update({n: None for n in scalars})
         row.update({n: None for n in objects})
         return row
-    row = {"is_object": True, "members": members_of(obj)}
+    row = {"is_object": True}
     for name in scalars:
         if name in obj:
             kind, val = describe(obj[name])
@@ -146,9 +146,10 @@ def _parse_one(text, scalars, objects):
 def json_object_parser(scalars: Iterable[str] = (), objects: Iterable[str] = ()):
     """Build a column function that parses JSON-object text strictly.
 
-    The result struct has ``is_object`` (NULL for NULL input), ``members`` (all top-level
-    members), one member struct per name in ``scalars`` (NULL when absent) and one member
-    list per name in ``objects`` (NULL when absent or not an object).
+    The result struct has ``is_object`` (NULL for NULL input), one member struct per name
+    in ``scalars`` (NULL when absent) and one member list per name in ``objects`` (NULL
+    when absent or not an object). Other members are not rendered, which keeps the
+    per-record work to the parse and the members asked for.
     """
     scalars = tuple(scalars)
     objects = tuple(objects)
@@ -160,8 +161,12 @@ def json_object_parser(scalars: Iterable[str] = (), objects: Iterable[str] = ())
         rows = [_parse_one(t, scalars, objects) for t in texts]
         return pd.DataFrame.from_records(rows, columns=columns)
 
+    # Marked non-deterministic only so the optimizer never copies the parse into pushed-down
+    # filters: each record is parsed exactly once per plan.
+    parse_once = parse.asNondeterministic()
+
     def apply(text: Column | str) -> Column:
-        return parse(F.col(text) if isinstance(text, str) else text)
+        return parse_once(F.col(text) if isinstance(text, str) else text)
 
     return apply
 

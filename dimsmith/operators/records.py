@@ -51,6 +51,18 @@ def distinct_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch input at least one partition per core before per-record Python work.
+
+    Large inputs already have far more splits than cores and are left alone; a small
+    table stored in a few row groups would otherwise parse on a few cores.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def parse_changes(decoded: DataFrame) -> DataFrame:
     """Parse decoded text as a change object.
 
@@ -60,7 +72,7 @@ def parse_changes(decoded: DataFrame) -> DataFrame:
     ``has_data``.
     """
     p = "_parsed"
-    out = decoded.withColumn(p, _parse_change_object(F.col("text")))
+    out = spread(decoded).withColumn(p, _parse_change_object(F.col("text")))
     pc = F.col(p)
     return (out
             .withColumn("is_object", F.coalesce(pc["is_object"], F.lit(False)))

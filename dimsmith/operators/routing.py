@@ -44,12 +44,17 @@ def routing_table(versions: DataFrame, targets: DataFrame) -> DataFrame:
                     "sink_table", "names", "target_key"))
 
 
-def route(candidates: DataFrame, rules: DataFrame, broadcast_rules: bool = True) -> DataFrame:
+def route(candidates: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
     """Inner as-of join of records (``seq``, ``source_table``) to ``routing_table`` rows.
 
     Records without a governing version (no rule yet, rule deleted, unknown table) drop out.
+    ``small_rules`` says whether the rule side's size is already proven small; when None
+    it is counted here.
     """
-    side = broadcast_if_small(rules) if broadcast_rules else rules
+    if small_rules is None:
+        side = broadcast_if_small(rules)
+    else:
+        side = F.broadcast(rules) if small_rules else rules
     cond = ((F.col("source_table") == F.col("rule_source_table"))
             & (F.col("rule_seq") < F.col("seq"))
             & (F.col("rule_valid_to").isNull() | (F.col("seq") < F.col("rule_valid_to"))))

@@ -9,6 +9,9 @@ The rule stream is a configuration table: its size is bounded by how often peopl
 routing, not by data volume, so its folds (windows over ``source_table``) are cheap, and
 the versions it yields are broadcast to the event side only after their size is checked
 (see ``dimsmith.operators.routing``).
+
+Every function takes the raw rule stream (``seq``, ``value``) or the output of
+``classify``, which parses it once.
 """
 
 from __future__ import annotations
@@ -80,8 +83,37 @@ def parse_rule_changes(rule_changes: DataFrame) -> DataFrame:
         F.col("_image").isNotNull().alias("has_image"))
 
 
+MAX_LOCAL_RULE_RECORDS = 100_000
+
+
+def is_bounded(rule_changes: DataFrame, limit: int = MAX_LOCAL_RULE_RECORDS) -> bool:
+    """Whether the rule stream holds at most ``limit`` records (a count of raw records)."""
+    return rule_changes.limit(limit + 1).count() <= limit
+
+
+def classify(rule_changes: DataFrame, local: bool = False) -> DataFrame:
+    """Every non-null rule record with its typed rule and a refusal reason (or NULL).
+
+    With ``local`` (for a rule stream whose size ``is_bounded`` proved) the result is
+    collected once and rebuilt as a local relation, so the folds over it parse nothing
+    twice and everything derived from it broadcasts with a known size.
+    """
+    classified = _classify(rule_changes)
+    if local:
+        spark = rule_changes.sparkSession
+        return spark.createDataFrame(classified.collect(), classified.schema)
+    return classified
+
+
+def _is_classified(df: DataFrame) -> bool:
+    return "reason" in df.columns and "has_image" in df.columns
+
+
 def _classified(rule_changes: DataFrame) -> DataFrame:
-    """Every non-null rule record with its typed rule and a refusal reason (or NULL)."""
+    return rule_changes if _is_classified(rule_changes) else _classify(rule_changes)
+
+
+def _classify(rule_changes: DataFrame) -> DataFrame:
     recs = rule_records(rule_changes)
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     typed = recs.select("seq", "is_object", "has_op", "op", image.alias("_image"))

@@ -48,13 +48,22 @@ class DimensionPlan:
     def parsed(self) -> DataFrame:
         return rec.parse_changes(self.decoded)
 
+    @cached_property
+    def rules_bounded(self) -> bool:
+        """Whether the rule stream is small enough to hold locally and broadcast."""
+        return rules.is_bounded(self.rule_stream)
+
+    @cached_property
+    def classified_rules(self) -> DataFrame:
+        return rules.classify(self.rule_stream, local=self.rules_bounded)
+
     @cached_property
     def versions(self) -> DataFrame:
-        return rules.rule_versions(self.rule_stream)
+        return rules.rule_versions(self.classified_rules)
 
     @cached_property
     def targets(self) -> DataFrame:
-        return rules.target_schemas(self.rule_stream)
+        return rules.target_schemas(self.classified_rules)
 
     @cached_property
     def routing_table(self) -> DataFrame:
@@ -65,7 +74,7 @@ class DimensionPlan:
         """Routed records (copies included): record columns plus the governing rule."""
         cands = routing.route_candidates(self.parsed).select(
             "seq", "offset", "source_table", "type", "has_data", "data_members", "text")
-        return routing.route(cands, self.routing_table)
+        return routing.route(cands, self.routing_table, small_rules=self.rules_bounded)
 
     @cached_property
     def judged(self) -> DataFrame:
