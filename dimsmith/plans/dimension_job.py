@@ -40,6 +40,15 @@ class DimensionPlan:
         df = self.rule_changes
         return df if self.upto is None else df.where(F.col("seq") <= F.lit(self.upto))
 
+    def persist_parsed(self) -> DataFrame:
+        """Keep the parsed records in memory for several actions over one plan.
+
+        Returns the persisted frame; the caller unpersists it when done.
+        """
+        parsed = self.parsed.persist()
+        self.__dict__["parsed"] = parsed
+        return parsed
+
     @cached_property
     def decoded(self) -> DataFrame:
         return rec.decode_records(rec.topic_records(self.changes))

@@ -521,8 +521,8 @@ def upsert_topic_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 KEYED_TOPIC_COMPACT_SQL = """
-SELECT key, max(seq) AS seq, arg_max(value, seq) AS value
-FROM order_detail_changelog GROUP BY key
+SELECT key, seq, value FROM order_detail_changelog
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1
 """
 
 
