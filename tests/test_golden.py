@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimsmith.operators import keyed, rules
 from dimsmith.plans.dimension_job import DimensionPlan
@@ -222,4 +221,3 @@ def test_keyed_topic_tombstones(spark):
     reps = spark.createDataFrame([(1, "k", "v"), (2, "k", "v"), (3, "k", None), (4, "k", None), (5, "k", "v")],
                                  "seq BIGINT, key STRING, value STRING")
     assert sorted((r.seq, r.prev_seq) for r in keyed.repeats(reps).collect()) == [(2, 1), (4, 3)]
-    assert F is not None
