@@ -7,9 +7,10 @@ bucket counts reach the driver, never values, and a 64-bit range needs at most a
 of passes.
 
 ``running_max_before`` computes, for each row, the greatest value over all rows with a
-smaller order key. Rows are cut into ordered chunks at approximate quantiles of the key;
-each chunk's maximum is an aggregate, the exclusive prefix over the (few) chunk maxima is
-broadcast, and a window inside each chunk finishes the scan in parallel.
+smaller order key. Rows are cut into ordered chunks of about ``ROWS_PER_CHUNK`` rows by
+ranges of the key; each chunk's maximum is an aggregate, the exclusive prefix over the
+chunk maxima (one row per chunk) is broadcast, and a window inside each chunk finishes
+the scan in parallel.
 """
 
 from __future__ import annotations
@@ -51,18 +52,30 @@ def lower_median(df: DataFrame, col: str) -> int | None:
     return kth_smallest(df, col, (n + 1) // 2) if n else None
 
 
+ROWS_PER_CHUNK = 200_000
+
+
+def seq_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> tuple[int, int]:
+    """(lowest value, width) of equal ranges of ``order_col`` holding about
+    ``rows_per_chunk`` rows each when the values are spread evenly (arrival order is)."""
+    b = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+               F.count(order_col).alias("n")).first()
+    if not b["n"]:
+        return 0, 1
+    chunks = max(1, -(-int(b["n"]) // rows_per_chunk))
+    return int(b["lo"]), max(1, (int(b["hi"]) - int(b["lo"])) // chunks + 1)
+
+
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       chunks: int = 64) -> DataFrame:
+                       rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be unique. NULL values are ignored; the first row gets NULL.
     """
-    probs = [i / chunks for i in range(1, chunks)]
-    cuts = df.agg(F.percentile_approx(order_col, probs, 10000).alias("c")).first()["c"] or []
-    cuts = sorted(set(int(c) for c in cuts if c is not None))
-    cut_arr = F.array(*[F.lit(c).cast("long") for c in cuts]) if cuts else F.array().cast("array<long>")
-    chunked = df.withColumn("_chunk", F.size(F.filter(cut_arr, lambda c: c < F.col(order_col))))
+    lo, width = seq_chunks(df, order_col, rows_per_chunk)
+    chunked = df.withColumn("_chunk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     chunk_max = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
+    # One row per chunk: a single ordered window over them is small at any input size.
     prefix = (chunk_max
               .withColumn("_before", F.max("_cmax").over(
                   Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))

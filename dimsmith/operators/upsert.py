@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimsmith.operators.scan import seq_chunks
+
 CELL_KEYS = ("sink_table", "pk", "column_name")
 
 
@@ -58,31 +60,58 @@ def merge_cells(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return reduce_cells(stored.select(*cols).unionByName(incoming.select(*cols)))
 
 
-def row_versions(cells: DataFrame) -> DataFrame:
+ROWS_PER_CHUNK = 100_000
+
+
+
+def row_versions(cells: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Every version of every target row: the full row after each write.
 
     ``cells`` holds one row per (write seq, carried column). The row after write v holds,
-    for each column written at or before v, the value of its latest write. Each
-    (row, column) pair is forward-filled over the row's versions with a running
-    ``last(..., ignorenulls)`` window, so the work is linear in writes times columns.
+    for each column written at or before v, the value of its latest write.
+
+    A single row can take a large share of all writes, so no window runs over a whole
+    row's history. Writes are cut into seq-range chunks; each (row, column, chunk) is
+    summarised by its last write, the value carried into a chunk comes from a window over
+    those few summaries, and the forward fill inside a chunk is a window over that chunk
+    only. ``valid_to`` (the next write of the row) is found the same way.
     """
-    versions = cells.select("sink_table", "pk", "seq").distinct()
-    row_cols = cells.groupBy("sink_table", "pk", "column_name").agg(F.min("seq").alias("first_seq"))
-    grid = (versions.join(row_cols, ["sink_table", "pk"])
-            .where(F.col("seq") >= F.col("first_seq"))
-            .drop("first_seq"))
-    written = cells.select("sink_table", "pk", "column_name", "seq",
-                           F.struct(F.col("cell_value").alias("v")).alias("_w")).dropDuplicates(
-        ["sink_table", "pk", "column_name", "seq"])
-    filled = grid.join(written, ["sink_table", "pk", "column_name", "seq"], "left")
-    w = (Window.partitionBy("sink_table", "pk", "column_name").orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = filled.withColumn("_cur", F.last("_w", ignorenulls=True).over(w))
-    rows = filled.groupBy("sink_table", "pk", "seq").agg(
+    lo, width = seq_chunks(cells, "seq", rows_per_chunk)
+    chunk = F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("long")
+    row = ["sink_table", "pk"]
+    written = (cells.groupBy(*row, "column_name", "seq")
+               .agg(F.max_by(F.struct(F.col("cell_value").alias("v")), _arrival(cells)).alias("_w"))
+               .withColumn("_chunk", chunk))
+    versions = written.select(*row, "seq", "_chunk").distinct()
+    first_writes = (written.groupBy(*row, "column_name").agg(F.min("seq").alias("_first"))
+                    .groupBy(*row).agg(F.map_from_entries(
+                        F.collect_list(F.struct("column_name", "_first"))).alias("_cols")))
+    grid = (versions.join(first_writes, row)
+            .select(*row, "seq", "_chunk", F.explode("_cols").alias("column_name", "_first"))
+            .where(F.col("seq") >= F.col("_first")).drop("_first")
+            .join(written.drop("_chunk"), [*row, "column_name", "seq"], "left"))
+    cell = [*row, "column_name"]
+    summaries = written.groupBy(*cell, "_chunk").agg(F.max_by("_w", "seq").alias("_last"))
+    carried = (grid.select(*cell, "_chunk").distinct()
+               .join(summaries, [*cell, "_chunk"], "left")
+               .withColumn("_in", F.last("_last", ignorenulls=True).over(
+                   Window.partitionBy(*cell).orderBy("_chunk")
+                   .rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*cell, "_chunk", "_in"))
+    inside = (Window.partitionBy(*cell, "_chunk").orderBy("seq")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = (grid.join(carried, [*cell, "_chunk"], "left")
+              .withColumn("_cur", F.coalesce(F.last("_w", ignorenulls=True).over(inside), F.col("_in"))))
+    rows = filled.groupBy(*row, "seq", "_chunk").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", F.col("_cur")["v"]))).alias("data"))
-    nxt = Window.partitionBy("sink_table", "pk").orderBy("seq")
-    return rows.select("sink_table", "pk", F.col("seq").alias("valid_from"),
-                       F.lead("seq").over(nxt).alias("valid_to"), "data")
+    next_chunk = (versions.groupBy(*row, "_chunk").agg(F.min("seq").alias("_head"))
+                  .withColumn("_next_head", F.lead("_head").over(Window.partitionBy(*row).orderBy("_chunk")))
+                  .select(*row, "_chunk", "_next_head"))
+    in_chunk = Window.partitionBy(*row, "_chunk").orderBy("seq")
+    return (rows.join(next_chunk, [*row, "_chunk"])
+            .select(*row, F.col("seq").alias("valid_from"),
+                    F.coalesce(F.lead("seq").over(in_chunk), F.col("_next_head")).alias("valid_to"),
+                    "data"))
 
 
 def cells_to_rows(cells: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The dimension job's Spark plans against the sequential model, on whole small tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimsmith.operators import scan
 from dimsmith.plans import queries as q
@@ -121,16 +120,29 @@ def test_running_max_before(spark):
     rng = random.Random(7)
     rows = [(i * 3 + rng.randint(0, 2), rng.randint(0, 1000)) for i in range(500)]
     df = spark.createDataFrame(rows, "seq long, ts long")
-    got = {r.seq: r.m for r in scan.running_max_before(df, "seq", "ts", "m", chunks=7).collect()}
+    got = {r.seq: r.m for r in scan.running_max_before(df, "seq", "ts", "m", rows_per_chunk=37).collect()}
     best = None
     for seq, ts in sorted(rows):
         assert got[seq] == best
         best = ts if best is None else max(best, ts)
 
 
-def test_route_join_broadcasts_rules(spark):
-    folder = data_dir("sf0.001")
-    plan = q._plan(spark, folder)
-    text = plan.routed._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text or "BroadcastNestedLoopJoin" not in text
-    assert "BroadcastHashJoin" in plan.routed.select(F.col("seq"))._jdf.queryExecution().executedPlan().toString()
+def test_plan_broadcasts_rules_and_parses_once(spark):
+    plan = q._plan(spark, data_dir("sf0.001"))
+    text = plan.cells._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert text.count("ArrowEvalPython") == 1
+    assert "BatchEvalPython" not in text
+    # Only the columns the job uses are read from the change topic.
+    assert "ReadSchema: struct<seq:bigint,value:binary,offset:bigint>" in text
+
+
+def test_row_history_same_with_small_chunks(spark):
+    from dimsmith.operators import upsert
+    plan = q._plan(spark, data_dir("odd"))
+    whole = {(r.sink_table, r.pk, r.valid_from): (r.valid_to, r.data)
+             for r in upsert.row_versions(plan.write_cells).collect()}
+    chunked = {(r.sink_table, r.pk, r.valid_from): (r.valid_to, r.data)
+               for r in upsert.row_versions(plan.write_cells, rows_per_chunk=7).collect()}
+    assert chunked == whole
