@@ -86,3 +86,25 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     return (local.join(F.broadcast(prefix), "_chunk", "left")
             .withColumn(out_col, F.greatest("_local", "_before"))
             .drop("_chunk", "_local", "_before"))
+
+
+def previous_in_group(df: DataFrame, keys: list[str], order_col: str, cols: list[str],
+                      rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``prev_<c>`` for ``order_col`` and each of ``cols``: the previous row of its group.
+
+    A group (one key) may hold a large share of all rows, so no window spans a whole
+    group: rows are cut into ranges of ``order_col``; inside a (group, range) a ``lag``
+    window finds the previous row, and the first row of a range takes the last row of the
+    group's previous non-empty range, found over one summary row per range.
+    """
+    lo, width = seq_chunks(df, order_col, rows_per_chunk)
+    chunked = df.withColumn("_chunk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    row = F.struct(*[F.col(c) for c in [order_col, *cols]])
+    inside = chunked.withColumn(
+        "_prev", F.lag(row).over(Window.partitionBy(*keys, "_chunk").orderBy(order_col)))
+    tails = (chunked.groupBy(*keys, "_chunk").agg(F.max_by(row, order_col).alias("_tail"))
+             .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_chunk")))
+             .select(*keys, "_chunk", "_prev_tail"))
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_tail"))
+    return (inside.join(tails, [*keys, "_chunk"])
+            .select(*df.columns, *[prev[c].alias("prev_" + c) for c in [order_col, *cols]]))

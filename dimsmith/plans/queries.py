@@ -352,20 +352,14 @@ def bootstrap_reconcile(spark: SparkSession, folder: str) -> DataFrame:
                               F.explode("data").alias("column_name", "reloaded_value"))
                 .groupBy("start_seq", "sink_table", "pk", "column_name")
                 .agg(F.max_by("reloaded_value", "seq").alias("reloaded_value")))
-    # The stored cell just before start_seq: latest write with a smaller seq (as-of).
-    probes = reloaded.select("sink_table", "pk", "column_name", F.col("start_seq").alias("seq"),
-                             F.lit(0).alias("_probe_first"), F.lit(None).cast("struct<v:string>").alias("_w"),
-                             F.lit(True).alias("_is_probe"))
-    hist = plan.write_cells.join(
-        reloaded.select("sink_table", "pk", "column_name").distinct(), ["sink_table", "pk", "column_name"], "left_semi")
-    hist = hist.select("sink_table", "pk", "column_name", "seq", F.lit(1).alias("_probe_first"),
-                       F.struct(F.col("cell_value").alias("v")).alias("_w"), F.lit(False).alias("_is_probe"))
-    w = (Window.partitionBy("sink_table", "pk", "column_name").orderBy("seq", "_probe_first")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    asof = (probes.unionByName(hist).withColumn("_stored", F.last("_w", ignorenulls=True).over(w))
-            .where("_is_probe")
-            .select("sink_table", "pk", "column_name", F.col("seq").alias("start_seq"), "_stored"))
-    out = reloaded.join(asof, ["start_seq", "sink_table", "pk", "column_name"])
+    # The stored cell just before start_seq: the latest write with a smaller seq. Reloads
+    # are few, so each write meets at most a few probes; the latest is a partial aggregate.
+    probes = reloaded.select("sink_table", "pk", "column_name", "start_seq").distinct()
+    stored = (plan.write_cells.join(probes, ["sink_table", "pk", "column_name"])
+              .where(F.col("seq") < F.col("start_seq"))
+              .groupBy("start_seq", "sink_table", "pk", "column_name")
+              .agg(F.max_by(F.struct(F.col("cell_value").alias("v")), "seq").alias("_stored")))
+    out = reloaded.join(stored, ["start_seq", "sink_table", "pk", "column_name"], "left")
     return (out.where(F.col("_stored").isNull()
                       | ~F.col("_stored")["v"].eqNullSafe(F.col("reloaded_value")))
             .select("start_seq", "sink_table", "pk", "column_name",

@@ -221,3 +221,17 @@ def test_keyed_topic_tombstones(spark):
     reps = spark.createDataFrame([(1, "k", "v"), (2, "k", "v"), (3, "k", None), (4, "k", None), (5, "k", "v")],
                                  "seq BIGINT, key STRING, value STRING")
     assert sorted((r.seq, r.prev_seq) for r in keyed.repeats(reps).collect()) == [(2, 1), (4, 3)]
+
+
+def test_previous_in_group_with_small_chunks(spark):
+    import random
+    from dimsmith.operators import scan
+    rng = random.Random(3)
+    rows = [(s, rng.choice(["hot", "hot", "hot", "a", "b"]), rng.choice(["x", "y", None])) for s in range(400)]
+    df = spark.createDataFrame(rows, "seq BIGINT, key STRING, value STRING")
+    got = {r.seq: (r.prev_seq, r.prev_value)
+           for r in scan.previous_in_group(df, ["key"], "seq", ["value"], rows_per_chunk=9).collect()}
+    last = {}
+    for seq, key, value in rows:
+        assert got[seq] == last.get(key, (None, None))
+        last[key] = (seq, value)

@@ -238,3 +238,29 @@ def test_payload_profile(spark, case):
     got = {(r.source_table, r.column_name, r.kind): [r.records, r.max_chars]
            for r in q.payload_schema_profile(spark, folder).collect()}
     assert got == {k: v for k, v in prof.items()}
+
+
+def test_bootstrap_reconcile(spark, case):
+    folder, model, _raw, first = case
+    log = changelog(model, first)
+    want = {}
+    for seq, db, tn, typ, *_ in log:
+        if typ != "bootstrap-start":
+            continue
+        end = next((s for s, d, t, ty, *_ in log if s > seq and d == db and t == tn
+                    and ty == "bootstrap-complete"), None)
+        before = Model.load(folder, upto=seq - 1).dim_sync()
+        meta = {s: (d, t) for s, d, t, *_ in log}
+        for wseq, sink, pk, kept, wtype, _src in sorted(model.writes):
+            if wtype != "bootstrap-insert" or meta.get(wseq) != (db, tn):
+                continue
+            if not (wseq > seq and (end is None or wseq < end)):
+                continue
+            for c, v in kept.items():
+                present = (sink, pk, c) in before
+                stored = before.get((sink, pk, c))
+                if not present or stored != v:
+                    want[(seq, sink, pk, c)] = (stored, present, v)
+    got = {(r.start_seq, r.sink_table, r.pk, r.column_name): (r.stored_value, r.present, r.reloaded_value)
+           for r in q.bootstrap_reconcile(spark, folder).collect()}
+    assert got == want
