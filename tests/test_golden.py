@@ -235,3 +235,30 @@ def test_previous_in_group_with_small_chunks(spark):
     for seq, key, value in rows:
         assert got[seq] == last.get(key, (None, None))
         last[key] = (seq, value)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    plan = golden_plan(spark)
+    store = DimensionStore(spark, scratch, database="bucketed", buckets=4)
+    store.ensure_tables(plan.targets)
+    store.merge(plan.cells, 1)
+    before = store.manifest("dim_base_dic")
+    late = DimensionPlan(changes_df(spark, [(90, '{"table":"base_dic","data":{"dic_code":"z","dic_name":"Zed"}}')]),
+                         rules_df(spark, [(1, rule("r", "base_dic", "dim_base_dic", "dic_code,dic_name,sort_no",
+                                                   "dic_code"))]))
+    store.merge(late.cells, 2)
+    after = store.manifest("dim_base_dic")
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1 and all(after[b] == 2 for b in changed)
+    assert {b: v for b, v in after.items() if b not in changed} == {b: v for b, v in before.items() if b not in changed}
+    rows = sorted(tuple(r) for r in spark.table("bucketed.dim_base_dic").collect())
+    assert rows == [("a", "Alpha", "2"), ("b", None, "3"), ("c", "O'Neil", "4"), ("z", "Zed", None)]
+
+
+def test_merge_increment_equals_one_pass(spark):
+    from dimsmith.plans import queries as q
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    got = {(r.sink_table, r.pk, r.column_name): r.cell_value for r in q.dim_merge_increment(spark, folder).collect()}
+    want = {(r.sink_table, r.pk, r.column_name): r.cell_value for r in q.dim_sync(spark, folder).collect()}
+    assert got == want
