@@ -399,12 +399,17 @@ FROM db_changes GROUP BY seq HAVING count(*) > 1
 
 
 def replayed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Seqs delivered more than once, and whether the copies are identical."""
+    """Seqs delivered more than once, and whether the copies are identical.
+
+    Rows are compared by a SHA-256 fingerprint of all their columns, so the shuffle
+    carries 32 bytes per record instead of the record.
+    """
     t = tables.changes(spark, folder)
-    row = F.struct(*[F.col(c) for c in t.columns])
-    g = t.groupBy("seq").agg(F.count("*").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in t.columns]), {"ignoreNullFields": "false"}), 256)
+    g = t.groupBy("seq").agg(F.count("*").alias("copies"), F.min(digest).alias("_lo"),
+                             F.max(digest).alias("_hi"))
     return (g.where(F.col("copies") > 1)
-            .select("seq", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+            .select("seq", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))
 
 
 def change_volume(spark: SparkSession, folder: str) -> DataFrame:
