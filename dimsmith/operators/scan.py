@@ -67,12 +67,15 @@ def seq_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHU
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int = ROWS_PER_CHUNK,
+                       chunk_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be unique. NULL values are ignored; the first row gets NULL.
+    ``chunk_source`` (a cheaper frame covering the same ``order_col`` range) sizes the
+    chunks without computing ``df`` an extra time.
     """
-    lo, width = seq_chunks(df, order_col, rows_per_chunk)
+    lo, width = seq_chunks(df if chunk_source is None else chunk_source, order_col, rows_per_chunk)
     chunked = df.withColumn("_chunk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     chunk_max = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
     # One row per chunk: a single ordered window over them is small at any input size.

@@ -64,7 +64,8 @@ ROWS_PER_CHUNK = 100_000
 
 
 
-def row_versions(cells: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def row_versions(cells: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK,
+                 chunk_source: DataFrame | None = None) -> DataFrame:
     """Every version of every target row: the full row after each write.
 
     ``cells`` holds one row per (write seq, carried column). The row after write v holds,
@@ -75,8 +76,11 @@ def row_versions(cells: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> Data
     summarised by its last write, the value carried into a chunk comes from a window over
     those few summaries, and the forward fill inside a chunk is a window over that chunk
     only. ``valid_to`` (the next write of the row) is found the same way.
+
+    ``chunk_source`` (any frame with the same or a wider ``seq`` range, such as the raw
+    topic) sizes the chunks without computing ``cells`` an extra time.
     """
-    lo, width = seq_chunks(cells, "seq", rows_per_chunk)
+    lo, width = seq_chunks(cells if chunk_source is None else chunk_source, "seq", rows_per_chunk)
     chunk = F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("long")
     row = ["sink_table", "pk"]
     written = (cells.groupBy(*row, "column_name", "seq")

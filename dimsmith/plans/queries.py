@@ -179,7 +179,8 @@ def dim_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_row_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every dimension row with the seq interval it stood."""
-    return upsert.row_versions(_plan(spark, folder).write_cells)
+    plan = _plan(spark, folder)
+    return upsert.row_versions(plan.write_cells, chunk_source=plan.changes.select("seq"))
 
 
 def dim_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +324,9 @@ def _bootstrap_runs(log: DataFrame) -> DataFrame:
         .select("database", "table_name", F.col("seq").alias("start_seq"), "complete_seq"))
     inserts = log.where(F.col("type") == BOOTSTRAP_INSERT).select(
         F.col("database").alias("_db"), F.col("table_name").alias("_tn"), F.col("seq").alias("_s"))
-    side = routing.broadcast_if_small(runs)
+    # Runs are few, but counting them would parse the topic twice; adaptive execution
+    # measures the run side at run time and broadcasts it when it is small.
+    side = runs
     cond = (F.col("database").eqNullSafe(F.col("_db")) & F.col("table_name").eqNullSafe(F.col("_tn"))
             & (F.col("_s") > F.col("start_seq"))
             & (F.col("complete_seq").isNull() | (F.col("_s") < F.col("complete_seq"))))
@@ -341,8 +344,8 @@ def bootstrap_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     runs = _bootstrap_runs(log)
     reloads = plan.writes.where(F.col("type") == BOOTSTRAP_INSERT).dropDuplicates(["seq"])
     meta = log.select("seq", "database", "table_name")
-    side = routing.broadcast_if_small(runs.select(
-        F.col("database").alias("_db"), F.col("table_name").alias("_tn"), "start_seq", "complete_seq"))
+    side = runs.select(F.col("database").alias("_db"), F.col("table_name").alias("_tn"),
+                       "start_seq", "complete_seq")
     in_run = (reloads.join(meta, "seq")
               .join(side, F.col("database").eqNullSafe(F.col("_db"))
                     & F.col("table_name").eqNullSafe(F.col("_tn"))
@@ -424,7 +427,8 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
     log = _changelog(spark, folder)
     ts = rec.integer_ts(log)
     timed = log.select("seq", "table_name", ts.alias("ts")).where(F.col("ts").isNotNull())
-    scanned = scan.running_max_before(timed, "seq", "ts", "max_ts_before")
+    scanned = scan.running_max_before(timed, "seq", "ts", "max_ts_before",
+                                      chunk_source=tables.changes(spark, folder).select("seq"))
     return (scanned.where(F.col("ts") < F.col("max_ts_before"))
             .select("seq", "table_name", "ts", (F.col("max_ts_before") - F.col("ts")).alias("lag_seconds")))
 
