@@ -134,6 +134,21 @@ def rule_change_diff(spark: SparkSession, folder: str) -> DataFrame:
     return rules.rule_change_diff(tables.rule_stream(spark, folder))
 
 
+def target_key_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rules whose key differs from the key their target was created with.
+
+    A target keeps the key of its first rule, so records routed by such a rule are still
+    keyed by the original column; this lists them for review.
+    """
+    classified = rules.classify(tables.rule_stream(spark, folder), local=True)
+    versions = rules.rule_versions(classified)
+    keys = rules.target_schemas(classified).select("sink_table", "target_key").distinct()
+    return (versions.join(keys, "sink_table")
+            .where(F.col("key_column") != F.col("target_key"))
+            .select("sink_table", "target_key", "source_table",
+                    F.col("valid_from").alias("rule_seq"), F.col("key_column").alias("rule_key")))
+
+
 # ---------------------------------------------------------------------------------
 # Routing and upserts
 # ---------------------------------------------------------------------------------

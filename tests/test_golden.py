@@ -262,3 +262,15 @@ def test_merge_increment_equals_one_pass(spark):
     got = {(r.sink_table, r.pk, r.column_name): r.cell_value for r in q.dim_merge_increment(spark, folder).collect()}
     want = {(r.sink_table, r.pk, r.column_name): r.cell_value for r in q.dim_sync(spark, folder).collect()}
     assert got == want
+
+
+def test_target_key_drift(spark, scratch):
+    import os
+    from dimsmith.plans import queries as q
+    rules_df(spark, [
+        (1, rule("r", "u", "dim_u", "id,login,name")),
+        (2, rule("u", "u", "dim_u", "id,login,name", pk="login")),
+        (3, rule("c", "v", "dim_u", "id,login")),
+    ]).write.parquet(os.path.join(scratch, "rule_changes.parquet"))
+    got = [tuple(r) for r in q.target_key_drift(spark, scratch).collect()]
+    assert got == [("dim_u", "id", "u", 2, "login")]
