@@ -182,7 +182,3 @@ def members_to_map(members: Column, keep: Column | None = None) -> Column:
     chosen = members if keep is None else F.filter(members, lambda m: F.array_contains(keep, m["name"]))
     return F.map_from_entries(F.transform(chosen, lambda m: F.struct(m["name"], cell_text(m))))
 
-
-def member_text(member: Column) -> Column:
-    """Text of a scalar member (NULL when absent or JSON null), kept exactly."""
-    return member["text"]

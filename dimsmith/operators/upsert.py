@@ -21,11 +21,6 @@ from dimsmith.operators.scan import seq_chunks
 CELL_KEYS = ("sink_table", "pk", "column_name")
 
 
-def writes(tagged_with_pk: DataFrame) -> DataFrame:
-    """Routed, labelled rows that write a target row (their key text is present)."""
-    return tagged_with_pk.where(F.col("pk").isNotNull())
-
-
 def write_cells(w: DataFrame) -> DataFrame:
     """One row per (write, carried column): ``sink_table, pk, column_name, cell_value, seq``.
 
