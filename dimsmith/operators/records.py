@@ -120,6 +120,11 @@ def changelog_view(parsed: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(ts: Column) -> Column:
+    """The hour (UTC) a timestamp falls in, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def with_processing_time(df: DataFrame) -> DataFrame:
     """Add ``proc_time``: one timestamp per query execution or micro-batch."""
     return df.withColumn("proc_time", F.current_timestamp())

@@ -433,7 +433,7 @@ def replayed_records(spark: SparkSession, folder: str) -> DataFrame:
 def change_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Change records per hour, database, table and change type."""
     log = _changelog(spark, folder)
-    return log.groupBy(F.date_trunc("hour", "timestamp").alias("hour"),
+    return log.groupBy(rec.utc_hour(F.col("timestamp")).alias("hour"),
                        "database", "table_name", "type").agg(F.count("*").alias("records"))
 
 
