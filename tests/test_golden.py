@@ -274,3 +274,18 @@ def test_target_key_drift(spark, scratch):
     ]).write.parquet(os.path.join(scratch, "rule_changes.parquet"))
     got = [tuple(r) for r in q.target_key_drift(spark, scratch).collect()]
     assert got == [("dim_u", "id", "u", 2, "login")]
+
+
+def test_strict_mode_stops_at_first_malformed_record(spark, scratch):
+    from dimsmith.streaming.dimension_stream import first_reject
+    assert first_reject(golden_plan(spark)) is None  # only a missing key: quarantined
+    bad = GOLDEN_EVENTS + [(40, "{truncated"), (45, '{"table":"base_dic","type":"insert"}')]
+    plan = DimensionPlan(changes_df(spark, bad), rules_df(spark, GOLDEN_RULES))
+    assert first_reject(plan) == (40, "not_json")
+    topics = f"{scratch}/topics"
+    changes_df(spark, bad).coalesce(1).write.parquet(f"{topics}/changes/s0")
+    rules_df(spark, GOLDEN_RULES).coalesce(1).write.parquet(f"{topics}/rules/s0")
+    c = spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{topics}/changes/s0")
+    r = spark.readStream.schema("seq BIGINT, value STRING").parquet(f"{topics}/rules/s0")
+    with pytest.raises(Exception, match="seq 40"):
+        run_dimension_stream(spark, c, r, f"{scratch}/job", strict=True)
