@@ -5,10 +5,12 @@ Every function takes (spark, folder) and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.llm import decontamination, language_id, license_scan, mixing, near_duplicates, quality_rules, warc
+from dimsmith.llm import class_model, decontamination, language_id, license_scan, mixing, near_duplicates, quality_rules, token_files, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +73,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, by four-word shingles."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), size=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from token files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.tokenize_to_files(_table(spark, folder, "documents"), tokenizer, end_id=2)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by word counts and by a class model, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = class_model.class_scores(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
