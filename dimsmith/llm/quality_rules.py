@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 SYMBOLS = "[^#*$%&|<>]+"
 
-BUCKETS = 32768
-SMOOTHING = 1.0
-MIN_SCORE = -0.1
+BUCKETS = 16384
+PRIOR = 5
+MIN_SCORE = -0.15
 MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -96,11 +96,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", order: i
         grams = marked.select(F.explode(_grams(F.transform("_words", lambda w: F.xxhash64(w)), order)).alias("h"), "_good")
     counts = grams.groupBy(F.pmod("h", F.lit(buckets)).cast("int").alias("bucket")).agg(
         F.count("*").alias("raw"), F.count("_good").alias("good")).collect()
-    n_raw, n_good = (sum(r[k] for r in counts) + SMOOTHING * buckets for k in ("raw", "good"))
+    n_raw, n_good = (sum(r[k] for r in counts) for k in ("raw", "good"))
     ratios = [0.0] * buckets
-    if any(r["good"] for r in counts):
+    if n_good:
+        # A bucket starts with PRIOR n-grams that agree with the raw corpus, so a small trusted set says little.
+        prior = PRIOR * buckets
         for r in counts:
-            ratios[r["bucket"]] = math.log((r["good"] + SMOOTHING) / n_good * n_raw / (r["raw"] + SMOOTHING))
+            share = r["raw"] / n_raw
+            ratios[r["bucket"]] = math.log((r["good"] + prior * share) / (n_good + prior) / share)
     return ratios
 
 
@@ -134,3 +137,13 @@ def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
     """Up to ``most`` documents labelled good and not toxic, chosen by the hash of their id."""
     good = labels.where((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)).select("doc_id")
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def kept_documents(scored: DataFrame) -> DataFrame:
+    """The documents of ``quality_scores`` that are kept, without their scores.
+
+    A filter on the verdict alone would be pushed below the steps that compute it and repeat them all. The
+    partition number, which never drops a row, holds the filter where it is.
+    """
+    fixed = scored.withColumn("_partition", F.spark_partition_id())
+    return fixed.where(F.col("quality.kept") & (F.col("_partition") >= 0)).drop("quality", "_partition")
