@@ -28,6 +28,8 @@ MIN_DEPTH = 2
 NEIGHBOURS = 4
 #: Rows of a sorted order that one group of the neighbour search holds.
 CHUNK = 50_000
+#: Most document ids that are sent to every task at once.
+MAX_BROADCAST_IDS = 2_000_000
 #: Partners that each component tries in the rounds of confirming; the last round tries all.
 ROUNDS = (2, 12, None)
 
@@ -122,7 +124,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
     unique = written(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels")), "unique-sets")
     pairs = written(candidates(unique), "candidates")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    if paired.count() <= MAX_BROADCAST_IDS:
+        paired = F.broadcast(paired)  # else the texts are shuffled to their ids
 
     def shingle_sets(batches):
         for batch in batches:

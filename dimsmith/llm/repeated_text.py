@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimsmith.llm.storage import written
 from dimsmith.llm.suffix_sort import sort_suffixes
 from dimsmith.llm.words import _BYTE_VALUES, _INVERSE, _MULTIPLIER, _power, mix, steps, text_buffers
 
@@ -100,15 +99,19 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = MATCH_BYT
                     [batch.column("doc_id").take(pa.array(doc)), pa.array(key), pa.array(start.astype(np.int32)),
                      pa.array(n.astype(np.int32)), pa.array(again.astype(bool))], ["doc_id", "key", "start", "n", "again"])
 
-    pieces = written(docs.mapInArrow(cut, f"doc_id {kind}, key bigint, start int, n int, again boolean"), "pieces")
-    common = pieces.groupBy("key").agg(F.count("*").alias("count"), F.max("again").alias("inside")).where("count > 1 or inside")
-    wanted = pieces.join(common.select("key"), "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n", "again")).alias("pieces"))
+    pieces = docs.mapInArrow(cut, f"doc_id {kind}, key bigint, start int, n int, again boolean")
+    same = Window.partitionBy("key")
+    common = pieces.select("*", F.count("*").over(same).alias("count"), F.max("again").over(same).alias("inside"))
+    wanted = common.where("count > 1 or inside").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "start", "n", "again")).alias("pieces"))
 
     def bodies(batches):
         for batch in batches:
             ids, keys, starts, sizes, twice, body = [], [], [], [], [], []
             for k, (whole, own) in enumerate(zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("pieces"))):
                 own = own.values
+                if own is None:
+                    continue
                 for key, start, n, again in zip(*(own.field(f).to_pylist() for f in ("key", "start", "n", "again"))):
                     ids.append(k)
                     keys.append(key)
@@ -159,7 +162,8 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = MATCH_BYT
         if waiting:
             yield sorted_out(kind)
 
-    met = docs.join(wanted, "doc_id").mapInArrow(bodies, f"doc_id {kind}, key bigint, start int, n int, again boolean, body binary")
+    # Both joins to the texts are left joins, so that Spark shuffles the texts once and uses them twice.
+    met = docs.join(wanted, "doc_id", "left").mapInArrow(bodies, f"doc_id {kind}, key bigint, start int, n int, again boolean, body binary")
     met = met.repartition("key").sortWithinPartitions("key", "doc_id", "start")
     spans = met.mapInArrow(repeats, f"doc_id {kind}, start int, end int").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
