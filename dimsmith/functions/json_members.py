@@ -98,6 +98,8 @@ def members_of(obj: dict) -> list[dict]:
 
 def _scrub(value):
     """Replace lone surrogates (from escapes like \\ud800) that UTF-8 cannot carry."""
+    if isinstance(value, _Number):
+        return value
     if isinstance(value, str):
         return value.encode("utf-8", "replace").decode("utf-8")
     if isinstance(value, dict):

@@ -23,16 +23,20 @@ class DimensionPlan:
     """Plan of the job over a change topic read and a rule stream read.
 
     ``upto`` keeps only records and rule changes with ``seq <= upto`` (a position in the
-    shared arrival order), for as-of snapshots.
+    shared arrival order), for as-of snapshots. ``after`` keeps only records with a greater
+    seq, which are then routed by all rules before them.
     """
 
     db_changes: DataFrame
     rule_changes: DataFrame
     upto: int | None = None
+    after: int | None = None
 
     @cached_property
     def changes(self) -> DataFrame:
         df = self.db_changes
+        if self.after is not None:
+            df = df.where(F.col("seq") > F.lit(self.after))
         return df if self.upto is None else df.where(F.col("seq") <= F.lit(self.upto))
 
     @cached_property

@@ -22,8 +22,8 @@ ROW_TYPES = ("insert", "update", "delete", BOOTSTRAP_INSERT)
 ORDER_LINE_SCHEMA = keyed.text_schema(keyed.ORDER_LINE_FIELDS)
 
 
-def _plan(spark: SparkSession, folder: str, upto: int | None = None) -> DimensionPlan:
-    return DimensionPlan(tables.changes(spark, folder), tables.rule_stream(spark, folder), upto)
+def _plan(spark: SparkSession, folder: str, upto: int | None = None, after: int | None = None) -> DimensionPlan:
+    return DimensionPlan(tables.changes(spark, folder), tables.rule_stream(spark, folder), upto, after)
 
 
 def _decoded_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,8 @@ def _decoded_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.parse_changes(_decoded_distinct(spark, folder))
+    # Parsed before copies are dropped, so the shuffle carries only the columns a query uses.
+    return rec.distinct_seq(rec.parse_changes(rec.decode_records(rec.topic_records(tables.changes(spark, folder)))))
 
 
 def _changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,7 +424,9 @@ def replayed_records(spark: SparkSession, folder: str) -> DataFrame:
     carries 32 bytes per record instead of the record.
     """
     t = tables.changes(spark, folder)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in t.columns]), {"ignoreNullFields": "false"}), 256)
+    # JSON text cuts timestamps to milliseconds.
+    exact = [F.unix_micros("timestamp").alias(c) if c == "timestamp" else F.col(c) for c in t.columns]
+    digest = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
     g = t.groupBy("seq").agg(F.count("*").alias("copies"), F.min(digest).alias("_lo"),
                              F.max(digest).alias("_hi"))
     return (g.where(F.col("copies") > 1)

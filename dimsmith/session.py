@@ -41,16 +41,16 @@ def build_session(master: str | None = None, app_name: str = "dimsmith",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage and is only read here. When it is unset
-    (a local run or a test) a fresh folder is made and recorded in the session, so every
-    later call in the same session uses the same place.
+    On a cluster the setting must name shared storage. A local session without it gets a temporary
+    folder, which every later call in the session finds again.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="dimsmith-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dimsmith-ckpt-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -16,8 +16,6 @@ def spark():
     session = build_session("local[4]", app_name="dimsmith-tests", shuffle_partitions=4,
                             warehouse_dir=tempfile.mkdtemp(prefix="dimsmith-warehouse-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dimsmith-test-"))
     yield session
     session.stop()
 
