@@ -4,7 +4,8 @@ A signature is split into several labels. All documents are sorted once by each
 in many leading values of a label stand side by side. The neighbours of a document that share at least
 ``MIN_DEPTH`` leading values are its candidates. In a crowded region the neighbours agree to a greater depth,
 in a sparse one to a smaller, so the depth adapts to the region while the number of candidates stays in
-proportion to the documents. Candidates become links only when their full shingle sets are similar enough.
+proportion to the documents. Candidates whose signatures agree too little for the wanted similarity are
+dropped first; the others become links only when their full shingle sets are similar enough.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ TREES = 16
 DEPTH = 5
 MIN_DEPTH = 2
 #: How many documents behind a document in a sorted order are compared with it.
-NEIGHBOURS = 4
+NEIGHBOURS = 16
+#: How far, in standard deviations, signatures may agree less than the wanted similarity. A link is refused
+#: by chance about once in 10^8.
+SLACK = 5.6
 #: Rows of a sorted order that one group of the neighbour search holds.
 CHUNK = 50_000
 #: Most document ids that are sent to every task at once.
@@ -34,7 +38,7 @@ MAX_BROADCAST_IDS = 2_000_000
 ROUNDS = (2, 12, None)
 
 _MULTIPLIERS = np.random.RandomState(11).randint(1, 2**62, TREES * DEPTH).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_SIGNATURE = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("labels", pa.binary())])
+_SIGNATURE = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("labels", pa.binary()), ("sketch", pa.binary())])
 
 
 def _sets(texts: pa.Array, size: int):
@@ -46,7 +50,7 @@ def _sets(texts: pa.Array, size: int):
 
 
 def _sign(texts: pa.Array, size: int) -> list[pa.Array]:
-    counts, ids, labels = [], [], []
+    counts, ids, labels, sketches = [], [], [], []
     for hashes, first, texts_here in _sets(texts, size):
         full = np.flatnonzero(np.diff(first))
         least = np.zeros((len(texts_here), TREES * DEPTH), dtype=">u4")
@@ -58,22 +62,23 @@ def _sign(texts: pa.Array, size: int) -> list[pa.Array]:
             counts.append(len(own))
             ids.append(np.array([own.sum(), mix(own).sum()], np.uint64).tobytes() if len(own) else None)
             labels.append(least[i].tobytes() if len(own) else None)
-    return [pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(labels, pa.binary())]
+            sketches.append(least[i].astype(np.uint8).tobytes() if len(own) else None)  # the lowest byte of each value
+    return [pa.array(counts, pa.int64()), *(pa.array(x, pa.binary()) for x in (ids, labels, sketches))]
 
 
 def signatures(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, number of different shingles, an id that equal sets share, and the forest's labels."""
+    """doc_id, number of different shingles, an id that equal sets share, the forest's labels, and a short form of them."""
     def sign(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_sign(batch.column(text), size)],
                                              ["doc_id", *_SIGNATURE.names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text).mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, set_id binary, labels binary")
+    return docs.select("doc_id", text).mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, set_id binary, labels binary, sketch binary")
 
 
 def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs a < b of neighbours in the sorted orders, with ``trees``: how many orders have them close."""
+    """Pairs a < b of neighbours in the sorted orders."""
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("labels", 4 * DEPTH * t + 1, 4 * DEPTH).alias("label"))
                                 for t in range(TREES)]))
     rows = signed.select("doc_id", trees.alias("x")).select("doc_id", "x.*")
@@ -91,8 +96,26 @@ def candidates(signed: DataFrame) -> DataFrame:
     placed = placed.withColumn("near0", F.min("doc_id").over(Window.partitionBy("chunk", "start")))
     near = F.array_compact(F.array(*[f"near{k}" for k in range(NEIGHBOURS + 1)]))
     pairs = placed.select("doc_id", F.explode(near).alias("other")).where("doc_id != other")
-    return pairs.groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).agg(
-        F.count("*").alias("trees")).where("a < b")
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by their sizes and signatures, with ``alike``: how many values agree."""
+    values, share = TREES * DEPTH, percent / 100
+    least = values * share - SLACK * (values * share * (1 - share)) ** 0.5
+
+    def compare(batches):
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, values) for c in ("sa", "sb"))
+            alike = (left == right).sum(axis=1)
+            table = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.int64())], ["a", "b", "alike"])
+            yield table.filter(pa.array(alike >= least))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    for end in "ab":
+        pairs = pairs.join(signed.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n{end}"), F.col("sketch").alias(f"s{end}")), end)
+    sized = pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    return sized.select("a", "b", "sa", "sb").mapInArrow(compare, f"a {kind}, b {kind}, alike bigint")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -122,8 +145,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
     """
     signed = written(signatures(docs, text, size), "signatures")
     unique = written(signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels")), "unique-sets")
-    pairs = written(candidates(unique), "candidates")
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "labels", "sketch")]), "unique-sets")
+    pairs = written(plausible(candidates(unique), unique, percent), "candidates")
     paired = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     if paired.count() <= MAX_BROADCAST_IDS:
         paired = F.broadcast(paired)  # else the texts are shuffled to their ids
@@ -148,12 +171,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
                 left = left.join(near, end, "left").withColumn(f"c{end}", F.coalesce(f"_{end}", f"c{end}")).drop(f"_{end}")
             left = left.where("ca != cb")
         if most:
-            order = [F.desc("trees"), "a", "b"]
+            order = [F.desc("alike"), "a", "b"]
             for end in ("ca", "cb"):
                 left = left.withColumn(f"n{end}", F.row_number().over(Window.partitionBy(end).orderBy(*order)))
-            tried = written(left.where((F.col("nca") <= most) | (F.col("ncb") <= most)).select("a", "b", "trees"), "tried")
+            tried = written(left.where((F.col("nca") <= most) | (F.col("ncb") <= most)).select("a", "b", "alike"), "tried")
         else:
-            tried = written(left.select("a", "b", "trees"), "tried")
+            tried = written(left.select("a", "b", "alike"), "tried")
         found = written(_similar(tried, sets, percent), "similar")
         links = found if links is None else links.union(found)
         pairs = written(pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti"), "untried")
