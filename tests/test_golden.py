@@ -47,8 +47,9 @@ GOLDEN_RULES = [
 
 GOLDEN_EVENTS = [
     (5, '{"table":"base_trademark","type":"insert","data":{"id":11,"tm_name":"early"}}'),
-    (20, '{"table":"base_trademark","type":"insert","data":{"tm_name":"cls","logo_url":"sdfs","id":12}}'),
-    (21, '{"table":"base_trademark","type":"update","data":{"id":12,"tm_name":"xzls"},"old":{"tm_name":"cls"}}'),
+    # An insert with a column that its rule does not list, then an update of one listed column.
+    (20, '{"table":"base_trademark","type":"insert","data":{"id":40,"tm_name":"Birch","founded":1987}}'),
+    (21, '{"table":"base_trademark","type":"update","data":{"id":40,"tm_name":"Birch & Sons"}}'),
     (22, '{"table":"order_info","type":"insert","data":{"id":1}}'),
     (23, '{"table":"base_trademark","type":"delete","data":{"id":13,"tm_name":"gone"}}'),
     (24, '{"table":"base_trademark","type":"bootstrap-start","data":{}}'),
@@ -58,17 +59,17 @@ GOLDEN_EVENTS = [
     (32, '{"table":"base_dic","type":"insert","data":{"dic_code":"b","dic_name":"Beta","sort_no":3}}'),
     (33, '{"table":"base_dic","type":"update","data":{"dic_code":"b","dic_name":null}}'),
     (34, '{"table":"base_dic","type":"insert","data":{"dic_code":"c","dic_name":"O\'Neil","sort_no":4}}'),
-    (60, '{"table":"base_trademark","type":"update","data":{"id":12,"tm_name":"new","logo_url":"u"}}'),
+    (60, '{"table":"base_trademark","type":"update","data":{"id":40,"tm_name":"new","logo_url":"u"}}'),
     (80, '{"table":"base_dic","type":"update","data":{"dic_code":"a","dic_name":"late"}}'),
 ]
 
 GOLDEN_TABLES = {
-    "dim_base_trademark": {("12", "id"): "12", ("12", "tm_name"): "xzls",
+    "dim_base_trademark": {("40", "id"): "40", ("40", "tm_name"): "Birch & Sons",
                            ("13", "id"): "13", ("13", "tm_name"): "gone"},
     "dim_base_dic": {("a", "dic_code"): "a", ("a", "dic_name"): "Alpha", ("a", "sort_no"): "2",
                      ("b", "dic_code"): "b", ("b", "dic_name"): None, ("b", "sort_no"): "3",
                      ("c", "dic_code"): "c", ("c", "dic_name"): "O'Neil", ("c", "sort_no"): "4"},
-    "dim_brand": {("12", "id"): "12", ("12", "tm_name"): "new", ("12", "logo_url"): "u"},
+    "dim_brand": {("40", "id"): "40", ("40", "tm_name"): "new", ("40", "logo_url"): "u"},
 }
 
 
@@ -96,7 +97,7 @@ def test_golden_store_tables(spark, scratch):
     store.ensure_tables(plan.targets)
     store.merge(plan.cells, 1)
     brand = store.read_table("dim_brand").collect()
-    assert [tuple(r) for r in brand] == [("12", "new", "u")]
+    assert [tuple(r) for r in brand] == [("40", "new", "u")]
     dic = sorted(tuple(r) for r in spark.table("golden.dim_base_dic").collect())
     assert dic == [("a", "Alpha", "2"), ("b", None, "3"), ("c", "O'Neil", "4")]
     assert spark.table("golden.dim_base_trademark").columns == ["id", "tm_name"]
@@ -253,6 +254,7 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert {b: v for b, v in after.items() if b not in changed} == {b: v for b, v in before.items() if b not in changed}
     rows = sorted(tuple(r) for r in spark.table("bucketed.dim_base_dic").collect())
     assert rows == [("a", "Alpha", "2"), ("b", None, "3"), ("c", "O'Neil", "4"), ("z", "Zed", None)]
+    assert DimensionStore(spark, scratch, database="bucketed", buckets=9).buckets == 4  # as the store was made
 
 
 def test_merge_increment_equals_one_pass(spark):
