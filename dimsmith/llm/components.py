@@ -11,8 +11,7 @@ from dimsmith.llm.storage import written
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every end of a link (columns a and b).
 
-    Each step hangs every node's larger neighbours on its smallest one, then lets every node point at the
-    smallest it knows. The number of steps grows with the logarithm of the longest chain. Minima are taken
+    Each step hangs all neighbours of a node, and the node itself, on the smallest of them. The number of steps grows with the logarithm of the longest chain. Minima are taken
     before the shuffle, so a node with very many links is no burden to one task.
     """
     edges = written(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("u < v").distinct(),
@@ -23,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Larger neighbours of a node, and the node itself, hang on the smallest of its neighbourhood.
         hung = edges.join(least.withColumnRenamed("v", "u"), "u").select("v", F.col("m").alias("u"))
         own = least.select("v", F.col("m").alias("u")).where("u < v")
-        new = written(hung.union(own).where("u < v").distinct(), "links")
+        # So do its smaller neighbours, else a node between two others would leave them apart.
+        joined = edges.join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u"))
+        new = written(hung.union(own).union(joined).where("u < v").distinct(), "links")
         same = new.count() == edges.count() and new.exceptAll(edges).isEmpty()
         edges = new
         if same:

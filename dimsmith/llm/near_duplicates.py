@@ -6,6 +6,9 @@ in many leading values of a label stand side by side. The neighbours of a docume
 in a sparse one to a smaller, so the depth adapts to the region while the number of candidates stays in
 proportion to the documents. Candidates whose signatures agree too little for the wanted similarity are
 dropped first; the others become links only when their full shingle sets are similar enough.
+
+A region with more documents than the neighbours reach may hold further links. Its documents are therefore
+compared with all others of the region that the links so far have not put into the same component.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ NEIGHBOURS = 16
 SLACK = 5.6
 #: Rows of a sorted order that one group of the neighbour search holds.
 CHUNK = 50_000
+#: Documents of a crowded region that one group of its comparison takes from either side.
+BLOCK = 2_000
 #: Most document ids that are sent to every task at once.
 MAX_BROADCAST_IDS = 2_000_000
 #: Partners that each component tries in the rounds of confirming; the last round tries all.
@@ -99,10 +104,15 @@ def candidates(signed: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
+def _least_alike(percent: int) -> float:
+    """How many values of two signatures agree at least if the sets are similar enough."""
+    values, share = TREES * DEPTH, percent / 100
+    return values * share - SLACK * (values * share * (1 - share)) ** 0.5
+
+
 def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """The pairs that may be similar by their sizes and signatures, with ``alike``: how many values agree."""
-    values, share = TREES * DEPTH, percent / 100
-    least = values * share - SLACK * (values * share * (1 - share)) ** 0.5
+    values, least = TREES * DEPTH, _least_alike(percent)
 
     def compare(batches):
         for batch in batches:
@@ -118,6 +128,72 @@ def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return sized.select("a", "b", "sa", "sb").mapInArrow(compare, f"a {kind}, b {kind}, alike bigint")
 
 
+def crowded_pairs(signed: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Plausible pairs in different components, from all regions with more documents than the neighbours reach.
+
+    A region's largest component is compared with the others, and these among each other, in groups of
+    bounded size. So a region is never held by one task, and what is linked already is not compared again.
+    """
+    starts = F.explode(F.array(*[F.xxhash64(F.lit(t), F.substring("labels", 4 * DEPTH * t + 1, 4 * MIN_DEPTH)) for t in range(TREES)]))
+    rows = signed.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.xxhash64(F.coalesce("component", "doc_id")).alias("part"), "n_shingles", "sketch", starts.alias("region"))
+    crowded = rows.groupBy("region", "part").agg(F.count("*").alias("n")).groupBy("region").agg(
+        F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "part")).alias("main")).where(
+        (F.col("n") > NEIGHBOURS + 1) & (F.col("parts") > 1))
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1)).cast("int")
+    crowded = written(crowded.select("region", F.col("main.part").alias("main"), (F.col("n") <= BLOCK).alias("small"),
+                                     blocks(F.col("main.n")).alias("n_main"), blocks(F.col("n") - F.col("main.n")).alias("n_rest")), "crowded")
+    # Only rows of one group whose sides differ are compared.
+    group = lambda i, j, side: F.struct(F.xxhash64("region", i, j).alias("group"), side.alias("side"))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    count = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    groups = F.when(F.col("small"), F.array(group(F.lit(-1), F.lit(-1), F.col("part")))).when(
+        F.col("part") == F.col("main"), F.array(group(own("n_main"), F.lit(-1), F.lit(0).cast("bigint")))).otherwise(F.concat(
+            F.transform(count("n_main"), lambda i: group(i, F.lit(-1), F.lit(1).cast("bigint"))),
+            F.transform(count("n_rest"), lambda i: group(F.least(i, own("n_rest")), F.greatest(i, own("n_rest")), F.col("part")))))
+    rows = rows.join(crowded, "region").select("doc_id", "n_shingles", "sketch", F.explode(groups).alias("g")).select(
+        "g.*", "doc_id", "n_shingles", "sketch")
+    values, least = TREES * DEPTH, _least_alike(percent)
+
+    def compare(batches):
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            number = table.column("group").to_numpy()
+            last = int(np.searchsorted(number, number[-1])) if len(number) else 0
+            yield from within(table.slice(0, last))
+            rest = table.slice(last)  # the last group may go on in the next batch
+        if rest is not None:
+            yield from within(rest)
+
+    def within(table):
+        if not len(table):
+            return
+        number, side, size = (table.column(c).to_numpy() for c in ("group", "side", "n_shingles"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, values)
+        ids = table.column("doc_id").combine_chunks()
+        edges = np.concatenate(([0], np.flatnonzero(np.diff(number)) + 1, [len(number)]))
+        for start, end in zip(edges[:-1], edges[1:]):
+            columns = np.ascontiguousarray(sketch[start:end].T)
+            for top in range(start, end, 500):
+                here, below = slice(top, min(top + 500, end)), slice(top, end)
+                alike = np.zeros((here.stop - top, end - top), np.uint8)
+                for column in columns:
+                    alike += column[top - start:here.stop - start, None] == column[None, top - start:]
+                good = (alike >= least) & (side[here, None] != side[None, below])
+                i, j = np.nonzero(good)
+                later = (i < j) & (100 * np.minimum(size[top + i], size[top + j]) >= percent * np.maximum(size[top + i], size[top + j]))
+                i, j = i[later], j[later]
+                if len(i):
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(top + i)), ids.take(pa.array(top + j)),
+                                                      pa.array(alike[i, j].astype(np.int64))], ["x", "y", "alike"])
+
+    kind = signed.schema["doc_id"].dataType.simpleString()
+    found = rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, f"x {kind}, y {kind}, alike bigint")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "alike").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets have at least ``percent`` percent of their union in common."""
     def keep(batches):
@@ -136,17 +212,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(keep, f"a {kind}, b {kind}")
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document: the smallest doc_id it is linked to by a chain.
-
-    Shingles are ``size`` words in a row, A-Z taken as a-z; a shorter text is one shingle. A null or empty
-    text has none and is linked with nothing. Documents with equal sets are linked without a search, and
-    only one of them takes part in it.
-    """
-    signed = written(signatures(docs, text, size), "signatures")
-    unique = written(signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "labels", "sketch")]), "unique-sets")
-    pairs = written(plausible(candidates(unique), unique, percent), "candidates")
+def _shingle_sets(docs: DataFrame, pairs: DataFrame, text: str, size: int) -> DataFrame:
+    """doc_id and shingle set of every document in ``pairs``."""
     paired = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     if paired.count() <= MAX_BROADCAST_IDS:
         paired = F.broadcast(paired)  # else the texts are shuffled to their ids
@@ -158,18 +225,37 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "set"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = written(docs.select("doc_id", text).join(paired, "doc_id", "left_semi").mapInArrow(
+    return written(docs.select("doc_id", text).join(paired, "doc_id", "left_semi").mapInArrow(
         shingle_sets, f"doc_id {kind}, set binary"), "sets")
 
+
+def _apart(pairs: DataFrame, component: DataFrame | None) -> DataFrame:
+    """The pairs between different components, with these as ``ca`` and ``cb``; others have nothing to add."""
+    left = pairs.select("*", F.col("a").alias("ca"), F.col("b").alias("cb"))
+    if component is None:
+        return left
+    for end in ("a", "b"):
+        near = component.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
+        left = left.join(near, end, "left").withColumn(f"c{end}", F.coalesce(f"_{end}", f"c{end}")).drop(f"_{end}")
+    return left.where("ca != cb")
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document: the smallest doc_id it is linked to by a chain.
+
+    Shingles are ``size`` words in a row, A-Z taken as a-z; a shorter text is one shingle. A null or empty
+    text has none and is linked with nothing. Documents with equal sets are linked without a search, and
+    only one of them takes part in it.
+    """
+    signed = written(signatures(docs, text, size), "signatures")
+    unique = written(signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "labels", "sketch")]), "unique-sets")
+    pairs = written(plausible(candidates(unique), unique, percent), "candidates")
+    sets = _shingle_sets(docs, pairs, text, size)
+
     links, component = None, None
     for most in ROUNDS:
-        left = pairs.select("*", F.col("a").alias("ca"), F.col("b").alias("cb"))
-        if component is not None:
-            # Pairs inside one component have nothing to add.
-            for end in ("a", "b"):
-                near = component.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
-                left = left.join(near, end, "left").withColumn(f"c{end}", F.coalesce(f"_{end}", f"c{end}")).drop(f"_{end}")
-            left = left.where("ca != cb")
+        left = _apart(pairs, component)
         if most:
             order = [F.desc("alike"), "a", "b"]
             for end in ("ca", "cb"):
@@ -181,6 +267,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
         links = found if links is None else links.union(found)
         pairs = written(pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti"), "untried")
         component = written(connected_components(links), "components")
+
+    further = written(crowded_pairs(unique, component, percent), "crowded-pairs")
+    if not further.isEmpty():
+        sets = _shingle_sets(docs, further, text, size)
+        # The most similar pair of each two components first: most of the others are then inside one.
+        best = F.max(F.struct("alike", "a", "b")).alias("best")
+        tried = written(_apart(further, component).groupBy(F.least("ca", "cb"), F.greatest("ca", "cb")).agg(best).select("best.*"), "tried")
+        links = links.union(written(_similar(tried, sets, percent), "similar"))
+        component = written(connected_components(links), "components")
+        left = _apart(further, component).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        found = written(_similar(left, sets, percent), "similar")
+        if not found.isEmpty():
+            component = written(connected_components(links.union(found)), "components")
     groups = unique.select("set_id", F.col("doc_id").alias("node")).join(component, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component"))
     return signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
