@@ -32,17 +32,15 @@ def _lower_words(texts):
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Hashes of about the ``FREQUENT`` most frequent words, most frequent first.
+    """Hashes of the ``FREQUENT`` most frequent words, most frequent first.
 
-    A word that makes up 1 / FREQUENT of the corpus does so in some batch, so only such words are counted
-    there. Words that a batch has only once are left to the rare ones, which are counted exactly too.
+    All words are counted, so the result does not depend on how the texts are dealt to tasks.
     """
     def count(batches):
         for batch in batches:
             found = [w.hash for w, _, _ in _lower_words(batch.column(text))]
             hashes, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            keep = (n > 1) & (n * FREQUENT >= n.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(n[keep])], ["h", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["h", "n"])
 
     top = docs.select(text).mapInArrow(count, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
     rows = top.orderBy(F.desc("n"), "h").limit(FREQUENT).collect()
