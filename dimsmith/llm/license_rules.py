@@ -17,7 +17,8 @@ class Rule(NamedTuple):
     score: float
 
 
-#: Short label, the licence's public identifier, a word its name always holds, and its name.
+#: Short label, the licence's public identifier, a word its name always holds, and its name. Spaces match any
+#: run of white space, so a name may be broken over lines.
 LICENSES = [
     ("0bsd", "0bsd", "bsd", r"(?:bsd zero[- ]clause|zero[- ]clause bsd|0bsd)(?: licen[sc]e)?"),
     ("afl-3.0", "afl-3.0", "academic free", r"academic free licen[sc]e(?:,? v(?:ersion)?\.? ?3(?:\.0)?)?"),
@@ -144,6 +145,16 @@ WORDINGS = [
 ]
 
 
+#: A number that opens a list item on the next line is no version of the name before it.
+_NO_ITEM = r"(?!\d+[.)]\s)"
+
+
+def _any_space(name: str) -> str:
+    """The pattern with every space, also an optional one, widened to a run of white space."""
+    return (name.replace(r"\.? ?", r"\.?\s*").replace("[- ]", r"(?:-|\s+)")
+            .replace(" ?", r"(?:[^\S\n]*|\s*" + _NO_ITEM + ")").replace(" ", r"(?:[^\S\n]+|\s+" + _NO_ITEM + ")"))
+
+
 def signature_rules() -> list[Rule]:
     """All rules: for each licence its identifier tag, a grant by name and the bare name; then the wordings.
 
@@ -153,9 +164,9 @@ def signature_rules() -> list[Rule]:
     for label, tag, keyword, name in LICENSES:
         rules.append(Rule(label, "spdx-license-identifier", r"spdx-license-identifier:\s*\(?" + tag.replace(".", r"\.") +
                           r"(?:-only|-or-later)?(?![\w.-])", 4, 1.0))
-        rules.append(Rule(label, keyword, r"(?:licen[sc]ed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?"
-                          + name, 2, 0.9))
-        rules.append(Rule(label, keyword, name, 1, 0.7))
+        grant = r"(?:licen[sc]ed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?"
+        rules.append(Rule(label, keyword, _any_space(grant + name), 2, 0.9))
+        rules.append(Rule(label, keyword, _any_space(name), 1, 0.7))
     rules += [Rule(label, phrase, text.replace(" ", r"\s+"), 3, 0.95 if label != "proprietary" else 0.5)
               for label, phrase, text in WORDINGS]
     return rules
