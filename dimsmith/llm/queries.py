@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.llm import class_model, decontamination, language_id, license_scan, mixing, near_duplicates, quality_rules, repeated_text, token_files, warc
+from dimsmith.llm import (class_model, decontamination, language_id, license_scan, mixing, near_duplicates, page_text, quality_rules,
+                          repeated_text, token_alignment, token_files, vector_codes, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +96,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, without what its site repeats."""
+    return page_text.main_texts(_table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer align in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as b:
+        return token_alignment.align_tokens(_table(spark, folder, "documents"), a.read(), b.read())
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code and quantisation error of every embedding, with a checksum of the codebooks."""
+    coded, books = vector_codes.compress(_table(spark, folder, "embeddings"))
+    numbers = ",".join(str(x) for book in books for x in book.entries.ravel().tolist())
+    return coded.select("vec_id", "code", "error", F.col("group_error").alias("label_error"),
+                        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
