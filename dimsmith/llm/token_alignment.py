@@ -17,6 +17,7 @@ A pair that almost every document holds costs one short row per block, not one r
 from __future__ import annotations
 
 import hashlib
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -90,16 +91,20 @@ class Aligner:
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
             return None
-        ends_a, ends_b = np.cumsum([len(p) for p in parts_a]), np.cumsum([len(p) for p in parts_b])
-        # Between two ends, of whichever kind, lies exactly one pair of overlapping tokens.
-        ends = np.union1d(ends_a, ends_b)
-        own_a, own_b = np.array(a, np.uint64)[np.searchsorted(ends_a, ends)], np.array(b, np.uint64)[np.searchsorted(ends_b, ends)]
-        both = np.intersect1d(ends_a, ends_b)
-        cut_a, cut_b = ([0, *np.searchsorted(e, both, "right")] for e in (ends_a, ends_b))
-        groups = ";".join(",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:l]))
-                          for i, j, k, l in zip(cut_a, cut_a[1:], cut_b, cut_b[1:]))
-        links = own_a << np.uint64(64 - ID_BITS) | own_b << np.uint64(64 - 2 * ID_BITS)
-        return Aligned(len(a), len(b), len(both), groups, links.tobytes())
+        links, groups = array("Q"), []
+        i = j = first_a = first_b = 0
+        end_a, end_b = len(parts_a[0]), len(parts_b[0])
+        while True:
+            links.append(a[i] << 64 - ID_BITS | b[j] << 64 - 2 * ID_BITS)
+            next_a, next_b = end_a <= end_b, end_b <= end_a
+            i, j = i + next_a, j + next_b
+            if next_a and next_b:
+                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
+                if i == len(a):
+                    return Aligned(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
+                first_a, first_b = i, j
+            end_a += len(parts_a[i]) if next_a else 0
+            end_b += len(parts_b[j]) if next_b else 0
 
     def align(self, text: str | None) -> Aligned:
         """Null, empty and texts that a tokenizer does not give back byte for byte have no tokens."""

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimsmith.llm.storage import written
 
@@ -133,6 +134,7 @@ def train(vectors: DataFrame, key: str = "vec_id", parts: int = PARTS, size: int
 def with_codes(vectors: DataFrame, books: list[Codebook]) -> DataFrame:
     """``key`` columns of ``whole_vectors`` with ``code`` (two hex digits for each part) and ``error`` (squared)."""
     others = [f for f in vectors.schema if f.name not in ("whole", "code", "error")]
+    names = [f.name for f in others]
 
     def encode(batches):
         for batch in batches:
@@ -143,11 +145,11 @@ def with_codes(vectors: DataFrame, books: list[Codebook]) -> DataFrame:
             text = codes.tobytes().hex()
             width = 2 * len(books)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in others), pa.array([text[k:k + width] for k in range(0, len(text), width)], pa.string()),
-                 pa.array(error)], [*(f.name for f in others), "code", "error"])
+                [*map(batch.column, names), pa.array([text[k:k + width] for k in range(0, len(text), width)], pa.string()),
+                 pa.array(error)], [*names, "code", "error"])
 
-    schema = type(vectors.schema)(others).add("code", "string").add("error", "long")
-    return vectors.select(*[f.name for f in others], "whole").mapInArrow(encode, schema)
+    schema = T.StructType(others[:]).add("code", "string").add("error", "long")
+    return vectors.select(*names, "whole").mapInArrow(encode, schema)
 
 
 def compress(table: DataFrame, key: str = "vec_id", vector: str = "embedding", group: str = "label") -> tuple[DataFrame, list[Codebook]]:
