@@ -17,6 +17,7 @@ A pair that almost every document holds costs one short row per block, not one r
 from __future__ import annotations
 
 import hashlib
+import os
 from array import array
 from typing import NamedTuple
 
@@ -66,6 +67,7 @@ class Aligner:
     """Aligns texts under a byte-level tokenizer (A, its JSON text) and a sentencepiece model (B, its bytes)."""
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
