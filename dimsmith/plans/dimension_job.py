@@ -44,6 +44,16 @@ class DimensionPlan:
         df = self.rule_changes
         return df if self.upto is None else df.where(F.col("seq") <= F.lit(self.upto))
 
+    def under_current_rules(self) -> "DimensionPlan":
+        """The same records as if the rules now in force had always been: for rebuilding targets.
+
+        Targets keep the key they were created with.
+        """
+        plan = DimensionPlan(self.db_changes, self.rule_changes, self.upto, self.after)
+        since_ever = self.versions.where("valid_to IS NULL").withColumn("valid_from", F.lit(-(1 << 63)).cast("bigint"))
+        plan.__dict__.update(classified_rules=self.classified_rules, rules_bounded=self.rules_bounded, versions=since_ever)
+        return plan
+
     def persist_parsed(self) -> DataFrame:
         """Keep the parsed records in memory for several actions over one plan.
 
