@@ -120,6 +120,12 @@ def changelog_view(parsed: DataFrame) -> DataFrame:
     )
 
 
+def utc_time(text: Column) -> Column:
+    """A 'yyyy-MM-dd HH:mm:ss' text as a time in UTC, whatever the session time zone; NULL for any other text."""
+    plain = text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    return F.when(plain, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+
+
 def utc_hour(ts: Column) -> Column:
     """The hour (UTC) a timestamp falls in, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

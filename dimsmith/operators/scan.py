@@ -111,3 +111,38 @@ def previous_in_group(df: DataFrame, keys: list[str], order_col: str, cols: list
     prev = F.coalesce(F.col("_prev"), F.col("_prev_tail"))
     return (inside.join(tails, [*keys, "_chunk"])
             .select(*df.columns, *[prev[c].alias("prev_" + c) for c in [order_col, *cols]]))
+
+
+def latest_before(probes: DataFrame, writes: DataFrame, keys: list[str], order_col: str, cols: list[str],
+                  rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """``probes`` with each of ``cols`` as the latest non-null one of ``writes`` of the same keys before it.
+
+    An as-of join for which no key is too hot: writes and probes of a key are cut into ranges of ``order_col``. A
+    window runs inside a range only, and what a range starts with comes from one summary row per key and range.
+    Probes keep their columns and number; a probe with a null key finds nothing. Equal ``order_col`` is not before.
+    """
+    rest = [c for c in probes.columns if c not in (*keys, order_col)]
+    carried = F.struct(*rest) if rest else F.lit(True)
+    kinds = {f.name: f.dataType for f in writes.schema}
+    rows = probes.select(*keys, order_col, carried.alias("_probe"), *[F.lit(None).cast(kinds[c]).alias(f"_{c}") for c in cols]).unionByName(
+        writes.select(*keys, order_col, *[F.col(c).alias(f"_{c}") for c in cols]), allowMissingColumns=True)
+    lo, width = seq_chunks(rows, order_col, rows_per_chunk)
+    rows = rows.withColumn("_chunk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    # At equal positions the probe comes first, so it does not see that write.
+    order = [F.col(order_col), F.col("_probe").isNull()]
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tails = rows.groupBy(*keys, "_chunk").agg(*[F.max_by(F.col(f"_{c}"), F.when(F.col(f"_{c}").isNotNull(), F.col(order_col))).alias(f"_tail_{c}")
+                                                for c in cols])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tails = tails.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_chunk").alias("_c"),
+                         *[F.last(f"_tail_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}") for c in cols])
+    same = F.col("_chunk") == F.col("_c")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    found = rows.select("*", *[F.last(f"_{c}", ignorenulls=True).over(inside).alias(f"_own_{c}") for c in cols]).where("_probe IS NOT NULL")
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    return found.join(tails, same).select(
+        *keys, order_col, *[F.col("_probe")[c].alias(c) for c in rest],
+        *[F.when(known, F.coalesce(F.col(f"_own_{c}"), F.col(f"_in_{c}"))).alias(c) for c in cols])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimsmith.operators import keyed, records as rec, routing, rules, scan, upsert
+from dimsmith.operators import current, keyed, orders, records as rec, routing, rules, scan, upsert
 from dimsmith.plans.dimension_job import DimensionPlan
 from dimsmith.sources import tables
 
@@ -510,21 +510,12 @@ def cross_database_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows of every source table from its changes, deletes honoured."""
-    ids = _row_ids(spark, folder).where(F.col("type").isin(*ROW_TYPES))
-    keys = ["database", "table_name", "id"]
-    is_del = F.col("type") == "delete"
-    state = ids.groupBy(*keys).agg(
-        F.max(F.when(is_del, F.col("seq"))).alias("_last_delete"),
-        F.max_by(is_del, "seq").alias("_gone"))
-    live = state.where(~F.col("_gone")).select(
-        *[F.col(k).alias("_" + k) for k in keys], "_last_delete")
-    cells = ids.where(~is_del).select(*keys, "seq", F.explode("data").alias("column_name", "cell_value"))
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col("_" + k))
-    joined = (cells.join(live, cond, "inner")
-              .where(F.col("_last_delete").isNull() | (F.col("seq") > F.col("_last_delete"))))
-    return joined.groupBy(*keys, "column_name").agg(F.max_by("cell_value", "seq").alias("cell_value"))
+    return current.current_cells(_changelog(spark, folder))
+
+
+def order_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order: what its header says, what its lines add up to and what was paid."""
+    return orders.reconcile(_changelog(spark, folder))
 
 
 # ---------------------------------------------------------------------------------
