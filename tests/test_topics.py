@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dimsmith.operators import keyed
 from dimsmith.plans import queries as q
 from dimsmith.plans import stored
-from dimsmith.streaming import jobs
+from dimsmith.streaming import jobs, topic_jobs
+from dimsmith.streaming.dimension_stream import RoutedTopicWriter, start_dimension_stream
 from tests.conftest import data_dir
 
 
@@ -41,6 +42,45 @@ def test_change_volume_stream_equals_batch(spark, folder):
     assert rows(jobs.change_volume_stream(spark, folder)) == rows(q.change_volume(spark, folder))
 
 
+def growing(spark, folder, scratch, name):
+    """The table's rows arrive in two parts; yields after each the topic as a stream so far."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    middle = table.approxQuantile("seq", [0.5], 0.0)[0]
+    for i, part in enumerate((F.col("seq") <= middle, F.col("seq") > middle)):
+        table.where(part).coalesce(1).write.parquet(f"{scratch}/{name}/{i}")
+        yield spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/{name}")
+
+
+def test_topic_tables_resume_where_they_stopped(spark, folder, scratch):
+    first = spark.read.parquet(f"{folder}/db_changes.parquet").where("partition = 1").agg(F.min("offset")).first()[0]
+    for stream in growing(spark, folder, scratch, "db_changes"):
+        topic_jobs.run_topic_source(stream, f"{scratch}/records", f"{scratch}/a", {1: first + 5000})
+    want = q.topic_source(spark, folder).where(f"partition != 1 OR offset >= {first + 5000}")
+    assert rows(spark.read.parquet(f"{scratch}/records")) == rows(want)
+    for stream in growing(spark, folder, scratch, "order_detail_changelog"):
+        topic_jobs.run_json_table(stream, q.ORDER_LINE_SCHEMA, f"{scratch}/lines", f"{scratch}/b")
+    assert rows(spark.read.parquet(f"{scratch}/lines")) == rows(q.json_topic_table(spark, folder))
+
+
+def test_routed_topic_stopped_part_way(spark, folder, scratch):
+    def stop(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped on purpose")
+
+    rule_stream = lambda: jobs.stream_table(spark, folder, "rule_changes")
+    for i, stream in enumerate(growing(spark, folder, scratch, "db_changes")):
+        writer = RoutedTopicWriter(spark, f"{scratch}/state", f"{scratch}/topic", after_publish=stop)
+        job = start_dimension_stream(stream, rule_stream(), writer, f"{scratch}/checkpoint")
+        if i == 0:
+            job.awaitTermination()
+        else:  # stopped after the records are out, before the progress is noted
+            with pytest.raises(Exception, match="on purpose"):
+                job.awaitTermination()
+            jobs.run_routed_topic(spark, stream, rule_stream(), f"{scratch}/topic", scratch)
+    got = spark.read.parquet(f"{scratch}/topic")
+    assert sorted(r.seq for r in got.select("seq").collect()) == sorted(r.seq for r in q.tag_target(spark, folder).select("seq").collect())
+
+
 def test_routed_topic_once_per_seq(spark, folder):
     got = jobs.topic_sink(spark, folder)
     assert got.count() == got.select("seq").distinct().count()
@@ -58,7 +98,7 @@ def test_dimension_topics_equal_tables(spark, folder):
 
 
 def test_upsert_topic_write_marks_deletes(spark, folder):
-    out = stored.upsert_topic_write(spark, folder)
+    out = topic_jobs.upsert_topic_write(spark, folder)
     log = q.changelog_table(spark, folder).where(
         (F.col("table_name") == "cart_info") & F.col("type").isin("insert", "update", "delete")
         & F.col("data")["id"].isNotNull())
