@@ -8,7 +8,7 @@ proportion to the documents. Candidates whose signatures agree too little for th
 dropped first; the others become links only when their full shingle sets are similar enough.
 
 A region with more documents than the neighbours reach may hold further links. Its documents are therefore
-compared with all others of the region that the links so far have not put into the same component.
+compared with all others of the region, and what the links so far have not joined is joined there.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ SLACK = 5.6
 CHUNK = 50_000
 #: Documents of a crowded region that one group of its comparison takes from either side.
 BLOCK = 2_000
+#: Shingles that such a group takes from either side, so that long documents make smaller groups.
+BLOCK_SHINGLES = 4_000_000
 #: Most document ids that are sent to every task at once.
 MAX_BROADCAST_IDS = 2_000_000
 #: Partners that each component tries in the rounds of confirming; the last round tries all.
@@ -128,32 +130,66 @@ def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return sized.select("a", "b", "sa", "sb").mapInArrow(compare, f"a {kind}, b {kind}, alike bigint")
 
 
-def crowded_pairs(signed: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs in different components, from all regions with more documents than the neighbours reach.
+def linking_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join all which chains of similar sets join: fewer than there are sets.
 
-    A region's largest component is compared with the others, and these among each other, in groups of
-    bounded size. So a region is never held by one task, and what is linked already is not compared again.
+    Pairs with the same ``side`` are left out, as these are joined already. All sets are compared with each other,
+    by a product of matrices over the values that stand in more than one set.
+    """
+    n, size = len(sets), np.array([len(x) for x in sets], np.float32)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, often = np.repeat(np.arange(n), [len(x) for x in sets]), count[column] > 1
+    row, column = row[often], (np.cumsum(count > 1) - 1)[column[often]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((n, n), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        here = slice(*np.searchsorted(column, (first, first + 2048)))
+        block = np.zeros((n, 2048), np.float32)
+        block[row[here], column[here] - first] = 1
+        both += block @ block.T
+    similar = 100 * both >= percent * (size[:, None] + size[None] - both)
+    left, pairs = np.ones(n, bool), []
+    while left.any():
+        reached = np.array([left.argmax()])
+        left[reached] = False
+        while len(reached):
+            near = similar[reached] & left
+            new = np.flatnonzero(near.any(axis=0))
+            pairs += zip(reached[near[:, new].argmax(axis=0)].tolist(), new.tolist())
+            left[new] = False
+            reached = new
+    return [(i, j) for i, j in pairs if side[i] != side[j]]
+
+
+def crowded_links(docs: DataFrame, signed: DataFrame, component: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Links between different components, from all regions with more documents than the neighbours reach.
+
+    A region's largest component is compared with the others, and these among each other, in groups of bounded
+    size, so a region is never held by one task. A group compares full shingle sets on the spot and returns only
+    links that join components: no more than it has documents, however many pairs are similar.
     """
     starts = F.explode(F.array(*[F.xxhash64(F.lit(t), F.substring("labels", 4 * DEPTH * t + 1, 4 * MIN_DEPTH)) for t in range(TREES)]))
     rows = signed.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.xxhash64(F.coalesce("component", "doc_id")).alias("part"), "n_shingles", "sketch", starts.alias("region"))
-    crowded = rows.groupBy("region", "part").agg(F.count("*").alias("n")).groupBy("region").agg(
-        F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "part")).alias("main")).where(
+        "doc_id", F.xxhash64(F.coalesce("component", "doc_id")).alias("part"), "n_shingles", starts.alias("region"))
+    crowded = rows.groupBy("region", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("values")).groupBy("region").agg(
+        F.sum("n").alias("n"), F.sum("values").alias("values"), F.count("*").alias("parts"), F.max(F.struct("n", "part", "values")).alias("main")).where(
         (F.col("n") > NEIGHBOURS + 1) & (F.col("parts") > 1))
-    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1)).cast("int")
-    crowded = written(crowded.select("region", F.col("main.part").alias("main"), (F.col("n") <= BLOCK).alias("small"),
-                                     blocks(F.col("main.n")).alias("n_main"), blocks(F.col("n") - F.col("main.n")).alias("n_rest")), "crowded")
-    # Only rows of one group whose sides differ are compared.
+    blocks = lambda n, values: F.greatest(F.ceil(n / BLOCK), F.ceil(values / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    n, values, main = F.col("n"), F.col("values"), F.col("main")
+    crowded = written(crowded.select("region", main["part"].alias("main"), (blocks(n, values) == 1).alias("small"),
+                                     blocks(main["n"], main["values"]).alias("n_main"),
+                                     blocks(n - main["n"], values - main["values"]).alias("n_rest")), "crowded")
+    # Only rows of one group whose sides differ can give links.
     group = lambda i, j, side: F.struct(F.xxhash64("region", i, j).alias("group"), side.alias("side"))
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     count = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     groups = F.when(F.col("small"), F.array(group(F.lit(-1), F.lit(-1), F.col("part")))).when(
-        F.col("part") == F.col("main"), F.array(group(own("n_main"), F.lit(-1), F.lit(0).cast("bigint")))).otherwise(F.concat(
-            F.transform(count("n_main"), lambda i: group(i, F.lit(-1), F.lit(1).cast("bigint"))),
+        F.col("part") == F.col("main"), F.array(group(own("n_main"), F.lit(-1), F.col("part")))).otherwise(F.concat(
+            F.transform(count("n_main"), lambda i: group(i, F.lit(-1), F.col("part"))),
             F.transform(count("n_rest"), lambda i: group(F.least(i, own("n_rest")), F.greatest(i, own("n_rest")), F.col("part")))))
-    rows = rows.join(crowded, "region").select("doc_id", "n_shingles", "sketch", F.explode(groups).alias("g")).select(
-        "g.*", "doc_id", "n_shingles", "sketch")
-    values, least = TREES * DEPTH, _least_alike(percent)
+    rows = written(rows.join(crowded, "region").select("doc_id", F.explode(groups).alias("g")).select("doc_id", "g.*"), "crowded-groups")
+    sets = _shingle_sets(docs, rows.select("doc_id"), text, size)
 
     def compare(batches):
         rest = None
@@ -168,30 +204,20 @@ def crowded_pairs(signed: DataFrame, component: DataFrame, percent: int) -> Data
             yield from within(rest)
 
     def within(table):
-        if not len(table):
-            return
-        number, side, size = (table.column(c).to_numpy() for c in ("group", "side", "n_shingles"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, values)
-        ids = table.column("doc_id").combine_chunks()
+        number, side = (table.column(c).to_numpy() for c in ("group", "side"))
         edges = np.concatenate(([0], np.flatnonzero(np.diff(number)) + 1, [len(number)]))
         for start, end in zip(edges[:-1], edges[1:]):
-            columns = np.ascontiguousarray(sketch[start:end].T)
-            for top in range(start, end, 500):
-                here, below = slice(top, min(top + 500, end)), slice(top, end)
-                alike = np.zeros((here.stop - top, end - top), np.uint8)
-                for column in columns:
-                    alike += column[top - start:here.stop - start, None] == column[None, top - start:]
-                good = (alike >= least) & (side[here, None] != side[None, below])
-                i, j = np.nonzero(good)
-                later = (i < j) & (100 * np.minimum(size[top + i], size[top + j]) >= percent * np.maximum(size[top + i], size[top + j]))
-                i, j = i[later], j[later]
-                if len(i):
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(top + i)), ids.take(pa.array(top + j)),
-                                                      pa.array(alike[i, j].astype(np.int64))], ["x", "y", "alike"])
+            if start < end and (side[start:end] != side[start]).any():
+                here = table.slice(start, end - start)
+                found = linking_pairs([np.frombuffer(x.as_buffer(), np.uint64) for x in here.column("set")], side[start:end], percent)
+                if found:
+                    ids = here.column("doc_id").combine_chunks()
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(k)) for k in zip(*found)], ["x", "y"])
 
     kind = signed.schema["doc_id"].dataType.simpleString()
-    found = rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, f"x {kind}, y {kind}, alike bigint")
-    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "alike").distinct()
+    found = rows.join(sets, "doc_id").select("group", "side", "doc_id", "set").repartition("group").sortWithinPartitions("group").mapInArrow(
+        compare, f"x {kind}, y {kind}")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -212,9 +238,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(keep, f"a {kind}, b {kind}")
 
 
-def _shingle_sets(docs: DataFrame, pairs: DataFrame, text: str, size: int) -> DataFrame:
-    """doc_id and shingle set of every document in ``pairs``."""
-    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+def _shingle_sets(docs: DataFrame, ids: DataFrame, text: str, size: int) -> DataFrame:
+    """doc_id and shingle set of every document in ``ids``."""
+    paired = written(ids.distinct(), "paired")
     if paired.count() <= MAX_BROADCAST_IDS:
         paired = F.broadcast(paired)  # else the texts are shuffled to their ids
 
@@ -251,7 +277,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
     unique = written(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "labels", "sketch")]), "unique-sets")
     pairs = written(plausible(candidates(unique), unique, percent), "candidates")
-    sets = _shingle_sets(docs, pairs, text, size)
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), text, size)
 
     links, component = None, None
     for most in ROUNDS:
@@ -268,18 +294,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
         pairs = written(pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti"), "untried")
         component = written(connected_components(links), "components")
 
-    further = written(crowded_pairs(unique, component, percent), "crowded-pairs")
+    further = written(crowded_links(docs, unique, component, text, size, percent), "crowded-links")
     if not further.isEmpty():
-        sets = _shingle_sets(docs, further, text, size)
-        # The most similar pair of each two components first: most of the others are then inside one.
-        best = F.max(F.struct("alike", "a", "b")).alias("best")
-        tried = written(_apart(further, component).groupBy(F.least("ca", "cb"), F.greatest("ca", "cb")).agg(best).select("best.*"), "tried")
-        links = links.union(written(_similar(tried, sets, percent), "similar"))
-        component = written(connected_components(links), "components")
-        left = _apart(further, component).join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        found = written(_similar(left, sets, percent), "similar")
-        if not found.isEmpty():
-            component = written(connected_components(links.union(found)), "components")
+        component = written(connected_components(links.union(further)), "components")
     groups = unique.select("set_id", F.col("doc_id").alias("node")).join(component, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component"))
     return signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(

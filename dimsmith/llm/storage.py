@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +26,32 @@ def new_file(folder: str, ending: str) -> str:
     return f"{folder}/{uuid.uuid4().hex}{ending}"
 
 
+_recording: list[list[str]] = []
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` as a table in a new work folder: later reads neither recompute it nor need its executors."""
     spark: SparkSession = df.sparkSession
     path = f"{new_work_dir(spark, purpose)}/table"
+    for made in _recording:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The folders of all tables that ``written`` makes within this context."""
+    made: list[str] = []
+    _recording.append(made)
+    try:
+        yield made
+    finally:
+        _recording.remove(made)
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Delete tables that ``recorded_tables`` listed, once nothing reads them any more."""
+    while made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
