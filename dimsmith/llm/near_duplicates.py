@@ -277,7 +277,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
     unique = written(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "labels", "sketch")]), "unique-sets")
     pairs = written(plausible(candidates(unique), unique, percent), "candidates")
-    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), text, size)
+    sets = _shingle_sets(docs, pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()), text, size)
 
     links, component = None, None
     for most in ROUNDS:
