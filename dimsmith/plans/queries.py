@@ -518,6 +518,11 @@ def order_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return orders.reconcile(_changelog(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return orders.bought_together(current.current_rows(_changelog(spark, folder), ["order_id", "sku_id"], [orders.LINES]))
+
+
 # ---------------------------------------------------------------------------------
 # Keyed changelog topics
 # ---------------------------------------------------------------------------------

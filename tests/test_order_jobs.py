@@ -92,6 +92,29 @@ def test_orders_reconciled(spark, odd):
     assert cells == {(*key, c): v for key, data in rows.items() for c, v in data.items()}
 
 
+def test_category_sales_and_products_bought_together(spark, odd):
+    folder, model = odd
+    lines = [(db, d) for (db, table, _), d in current_rows(model).items() if table == "order_detail"]
+    cells, groups, baskets = model.dim_sync(), defaultdict(list), defaultdict(set)
+    for db, line in lines:
+        c3 = cells.get(("dim_sku_info", line.get("sku_id"), "category3_id"))
+        c2 = cells.get(("dim_base_category3", c3, "category2_id"))
+        ids = (cells.get(("dim_base_category2", c2, "category1_id")), c2, c3)
+        try:
+            day = datetime.strptime(line.get("create_time") or "", "%Y-%m-%d %H:%M:%S").date()
+        except ValueError:
+            day = None
+        for n in range(4):
+            groups[(day, n, *ids[:n], *[None] * (3 - n))].append(line.get("split_total_amount"))
+        if line.get("order_id") is not None and line.get("sku_id") is not None:
+            baskets[db, line["order_id"]].add(line["sku_id"])
+    assert {tuple(r[:5]): tuple(r[5:]) for r in stored.sales_by_category(spark, folder).collect()} == {k: (len(g), money(g)) for k, g in groups.items()}
+    count = lambda *skus: sum(basket.issuperset(skus) for basket in baskets.values())
+    pairs = {(a, b) for basket in baskets.values() for a in basket for b in basket if a < b}
+    found = {(r.sku_a, r.sku_b): (r.orders, r.orders_a, r.orders_b, pytest.approx(r.lift)) for r in q.bought_together(spark, folder).collect()}
+    assert found == {(a, b): (count(a, b), count(a), count(b), count(a, b) * len(baskets) / count(a) / count(b)) for a, b in pairs}
+
+
 def test_lines_enriched_as_of_their_arrival(spark, odd):
     folder, model = odd
     state, want = {}, {}
