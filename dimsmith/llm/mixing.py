@@ -1,14 +1,16 @@
 """Mixing sources to target weights by entropy balancing.
 
-Of all document rates that give each source its target number of words, the balanced ones stay closest
-(in relative entropy per word) to taking every document once. They are exponential in one multiplier per
-source, found by Newton steps on the convex dual. Rates become whole copies by taking documents at even
-steps through their source, ordered by size, so each source's words come near its target.
+Of all document rates that give each source its target number of words, the balanced ones stay closest, in
+relative entropy, to taking every document once. A document counts there by its words divided by their logarithm,
+so its rate is exponential in that logarithm times a multiplier of its source: long documents carry more of the
+change than short ones, but none vanishes. Newton steps on the convex dual find the multipliers; each step sums
+over all documents. Rates become whole copies from long documents to short ones, which settle the words left over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.llm.quality_rules import word_array
@@ -16,7 +18,11 @@ from dimsmith.llm.storage import written
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-NEWTON_STEPS = 60
+NEWTON_STEPS = 40
+#: How far a source's expected words may be from its target, as a share of it.
+TOLERANCE = 1e-5
+#: About how many documents of a source are rounded one after the other in one task.
+ROUNDED_TOGETHER = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -44,39 +50,79 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return table.withColumn("target", F.least(F.col("weight") * share, full.cast("double"))).drop("weight")
 
 
-def balanced_rates(sources: DataFrame) -> DataFrame:
-    """``sources`` with ``rate``: copies of each document that balance its source.
+def _rate(multiplier: Column, size: Column) -> Column:
+    return F.least(F.pow(size + 1.0, multiplier), F.lit(float(MOST_COPIES)))
 
-    The dual has one term source_size * exp(m) - target * m per source, so its Hessian is diagonal and a
-    Newton step moves every multiplier m at once.
+
+def balanced_multipliers(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """source_no and ``multiplier`` of each source whose target is neither 0 nor all that it can give.
+
+    A document's rate depends on its source and size alone, so the sums of a step run over the number of
+    documents of each size. They are decimals, which add up to the same in any order.
     """
-    size, target = F.col("source_size"), F.col("target")
-    start = F.lit(float(MOST_COPIES)).cast("double")
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.log(start), lambda m, _: m - 1 + target / size * F.exp(-m))
-    return sources.withColumn("rate", F.when((size > 0) & (target > 0), F.exp(multiplier)).otherwise(0.0))
+    ratio = F.col("target") / F.col("source_size")
+    state = sources.where((F.col("target") > 0) & (ratio < MOST_COPIES * (1 - TOLERANCE))).select(
+        "source_no", "target", F.lit(0.0).alias("multiplier"), F.least(F.log2(ratio), F.lit(0.0)).alias("low"),
+        F.log2(F.lit(float(MOST_COPIES))).alias("high"))
+    kinds = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+    names = sources.select(F.col("source").alias("_source"), "source_no")
+    kinds = written(kinds.join(names, F.col("source").eqNullSafe(F.col("_source"))).select("source_no", "size", "n"), "mix-kinds")
+    exact = lambda x: F.sum(x.cast("decimal(38,6)")).cast("double")
+    old = F.col("multiplier")
+    for _ in range(NEWTON_STEPS):
+        rate = _rate(old, F.col("size"))
+        words = F.col("n") * F.col("size") * rate
+        sums = kinds.join(state, "source_no").groupBy("source_no", "target", "multiplier", "low", "high").agg(
+            exact(words).alias("words"), exact(F.when(rate < MOST_COPIES, words * F.log1p("size")).otherwise(0.0)).alias("slope"))
+        off = F.log(F.col("words") / F.col("target"))
+        sums = sums.withColumns({"off": F.abs(off), "low": F.when(off < 0, old).otherwise(F.col("low")),
+                                 "high": F.when(off > 0, old).otherwise(F.col("high")),
+                                 "step": old - off * F.col("words") / F.nullif(F.col("slope"), F.lit(0.0))})
+        # A step that leaves the interval known to hold the multiplier goes to its middle instead.
+        inside = F.col("step").between(F.col("low"), F.col("high"))
+        new = F.when(F.col("off") <= TOLERANCE, old).when(inside, F.col("step")).otherwise((F.col("low") + F.col("high")) / 2)
+        state = written(sums.select("source_no", "target", new.alias("multiplier"), "low", "high", "off"), "mix-multipliers")
+        if (state.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+            break
+    return state.select("source_no", "multiplier")
+
+
+def _whole_copies(batches):
+    """Add ``copies`` to rows sorted by source, group and falling size: each takes what is owed so far, as near as it can."""
+    group, owed = None, 0.0
+    for batch in batches:
+        copies = []
+        for *own, size, rate in zip(*(batch.column(c).to_pylist() for c in ("source_no", "group", "size", "rate"))):
+            if own != group:
+                group, owed = own, 0.0
+            owed += size * rate
+            n = min(MOST_COPIES, max(0, int(owed / size + 0.5))) if size and rate else 0
+            owed -= n * size
+            copies.append(n)
+        kept = [c for c in batch.schema.names if c not in ("source_no", "group")]
+        yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(copies, pa.int32())], kept + ["copies"])
 
 
 def with_copies(docs: DataFrame, text: str = "text", weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """doc_id, size, source_size, target, ``rate`` and ``copies`` (0 to MOST_COPIES) of every document.
 
-    Size is the number of words; a null or empty text has none and is never copied. Equal input gives
-    equal copies. ``docs`` needs the columns doc_id, source and ``text``.
+    Size is the number of words; a null or empty text has none and is never copied. A source misses its target by
+    about half its shortest documents, or by more if it has only few. Equal input gives equal copies. ``docs``
+    needs the columns doc_id, source and ``text``.
     """
     sizes = written(docs.select("doc_id", F.col("source").cast("string").alias("source"),
                                 F.size(word_array(F.col(text))).cast("long").alias("size")), "mix-sizes")
-    sources = balanced_rates(source_targets(sizes, weights))
-    joined = sizes.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    # The place of a document in its source: its row in a sorted partition, plus the rows in those before.
-    joined = joined.drop("source", "_source").repartitionByRange("source_no", F.desc("size"), "doc_id")
-    rows = written(joined.sortWithinPartitions("source_no", F.desc("size"), "doc_id").select(
-        "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")), "mix-order")
-    parts = rows.groupBy("source_no", "part").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
-    before = F.sum("n").over(Window.partitionBy("source_no").orderBy("part")) - F.col("n")
-    parts = parts.select("source_no", "part", (before - F.col("first_row")).alias("shift"))
-    place = F.col("row") + F.col("shift")
-    whole = F.floor(F.col("rate") + 1e-9)
-    rest = F.greatest(F.col("rate") - whole, F.lit(0.0))
-    extra = F.floor((place + 1) * rest + 0.5) - F.floor(place * rest + 0.5)
-    copies = F.when(F.col("size") > 0, F.least(whole + extra, F.lit(MOST_COPIES))).otherwise(0).cast("int")
-    return rows.join(parts, ["source_no", "part"]).select(
-        "doc_id", "size", "source_size", "target", "rate", copies.alias("copies"))
+    sources = source_targets(sizes, weights)
+    counts = sizes.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / ROUNDED_TOGETHER).alias("groups"))
+    sources = sources.join(balanced_multipliers(sizes, sources), "source_no", "left").join(
+        counts, F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    size = F.col("size")
+    rate = F.when((size == 0) | (F.col("target") <= 0), 0.0).when(F.col("multiplier").isNull(), float(MOST_COPIES)).otherwise(
+        _rate(F.col("multiplier"), size))
+    rows = sizes.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "doc_id", "size", "source_size", "target", rate.alias("rate"), "source_no",
+        F.pmod(F.xxhash64("doc_id"), F.col("groups")).alias("group"))
+    # Every group holds long and short documents, so each comes near its share of the target by itself.
+    rows = rows.repartition("source_no", "group").sortWithinPartitions("source_no", "group", F.desc("size"), "doc_id")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(_whole_copies, f"doc_id {kind}, size bigint, source_size bigint, target double, rate double, copies int")
