@@ -22,6 +22,8 @@ DIMENSIONS = 8192
 CENTROIDS = 4
 #: About how many texts of each language the centroids are clustered from.
 SAMPLE_TEXTS = 2000
+#: Texts whose counts are held at once; each has a row of DIMENSIONS.
+STEP_TEXTS = 500
 UNKNOWN = "und"
 
 _LETTER = np.full(256, 32, dtype=np.uint32)
@@ -58,7 +60,7 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def _cluster(lang: str, texts: pd.Series, idf: np.ndarray, k: int) -> pd.DataFrame:
     """Spherical k-means of one language's texts, started from texts far from each other."""
     data, offsets = text_buffers(pa.array(texts, pa.string()))
-    x = np.concatenate([_vectors(_counts(data[offsets[a]:offsets[b]], offsets[a:b + 1]), idf) for a, b in steps(offsets)])
+    x = np.concatenate([_vectors(_counts(data[offsets[a]:offsets[b]], offsets[a:b + 1]), idf) for a, b in steps(offsets, most=STEP_TEXTS)])
     centers = _unit(x.mean(axis=0, keepdims=True))
     while len(centers) < min(k, len(x)):
         centers = np.vstack([centers, x[np.argmin((x @ centers.T).max(axis=1))]])
@@ -80,7 +82,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> list[pa.Array]:
         data, offsets = text_buffers(texts)
         langs, scores, accepted = [], [], []
-        for a, b in steps(offsets):
+        for a, b in steps(offsets, most=STEP_TEXTS):
             own = data[offsets[a]:offsets[b]]
             near = _vectors(_counts(own, offsets[a:b + 1]), self.idf) @ self.centers.T if self.langs else np.zeros((b - a, 1))
             best = near.argmax(axis=1)
@@ -108,7 +110,7 @@ def train(docs: DataFrame, k: int = CENTROIDS, sample: int = SAMPLE_TEXTS) -> La
         total, n = np.zeros(DIMENSIONS, np.int64), 0
         for batch in batches:
             data, offsets = text_buffers(batch.column("text"))
-            for a, b in steps(offsets):
+            for a, b in steps(offsets, most=STEP_TEXTS):
                 total += (_counts(data[offsets[a]:offsets[b]], offsets[a:b + 1]) > 0).sum(axis=0)
             n += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, DIMENSIONS)), pa.array(np.append(n, total))], ["i", "n"])

@@ -1,6 +1,7 @@
 """Signature rules for software and content licences.
 
-Patterns match lower-case text. Names are written as they occur in headers and notices; the other rules
+Patterns match lower-case text in which every run of white space is one space, or one line feed if it holds any.
+Names are written as they occur in headers and notices; the other rules
 quote wording that is peculiar to one licence. Rule order in this file has no meaning: priorities decide.
 """
 
@@ -17,8 +18,8 @@ class Rule(NamedTuple):
     score: float
 
 
-#: Short label, the licence's public identifier, a word its name always holds, and its name. Spaces match any
-#: run of white space, so a name may be broken over lines.
+#: Short label, the licence's public identifier, a word its name always holds, and its name. A space also
+#: matches a line feed, so a name may be broken over lines.
 LICENSES = [
     ("0bsd", "0bsd", "bsd", r"(?:bsd zero[- ]clause|zero[- ]clause bsd|0bsd)(?: licen[sc]e)?"),
     ("afl-3.0", "afl-3.0", "academic free", r"academic free licen[sc]e(?:,? v(?:ersion)?\.? ?3(?:\.0)?)?"),
@@ -105,7 +106,7 @@ LICENSES = [
     ("zpl-2.1", "zpl-2.1", "zope", r"zope public licen[sc]e"),
 ]
 
-#: Label, a phrase that the wording holds, and the wording. Spaces match any run of white space.
+#: Label, a phrase that the wording holds, and the wording. A space also matches a line feed.
 WORDINGS = [
     ("mit", "free of charge", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mit", "copies or substantial", r"shall be included in all copies or substantial portions of the software"),
@@ -150,9 +151,9 @@ _NO_ITEM = r"(?!\d+[.)]\s)"
 
 
 def _any_space(name: str) -> str:
-    """The pattern with every space, also an optional one, widened to a run of white space."""
-    return (name.replace(r"\.? ?", r"\.?\s*").replace("[- ]", r"(?:-|\s+)")
-            .replace(" ?", r"(?:[^\S\n]*|\s*" + _NO_ITEM + ")").replace(" ", r"(?:[^\S\n]+|\s+" + _NO_ITEM + ")"))
+    """The pattern with every space, also an optional one, matching a line feed too."""
+    return (name.replace(r"\.? ?", r"\.?\s?").replace("[- ]", r"[-\s]")
+            .replace(" ", r"(?:[^\S\n]|\s" + _NO_ITEM + ")"))
 
 
 def signature_rules() -> list[Rule]:
@@ -167,6 +168,6 @@ def signature_rules() -> list[Rule]:
         grant = r"(?:licen[sc]ed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?"
         rules.append(Rule(label, keyword, _any_space(grant + name), 2, 0.9))
         rules.append(Rule(label, keyword, _any_space(name), 1, 0.7))
-    rules += [Rule(label, phrase, text.replace(" ", r"\s+"), 3, 0.95 if label != "proprietary" else 0.5)
+    rules += [Rule(label, phrase, text.replace(" ", r"\s"), 3, 0.95 if label != "proprietary" else 0.5)
               for label, phrase, text in WORDINGS]
     return rules

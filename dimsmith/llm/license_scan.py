@@ -9,12 +9,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dimsmith.llm.batches import with_columns
 from dimsmith.llm.license_rules import Rule, signature_rules
-from dimsmith.llm.words import LETTERS_DIGITS
+from dimsmith.llm.words import LETTERS_DIGITS, NOT_SPACE
 
 #: Phrases that name a licence wherever their words stand in a row, and the label of each.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -22,6 +23,16 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 _WORDS_ONLY = bytes((b + 32 if 65 <= b <= 90 else b) if LETTERS_DIGITS[b] else 32 for b in range(256))
 
 
+def single_spaced(text: bytes) -> tuple[bytes, np.ndarray]:
+    """The text with each run of white space as one space, or one line feed if it holds any, and each byte's old place."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    space = ~NOT_SPACE[data]
+    kept = np.flatnonzero(~space | np.append(True, ~space[:-1])[:len(data)])
+    lines = np.append(0, np.cumsum(space & (data == 10)))
+    broken = lines[np.append(kept[1:], len(data))[:len(kept)]] > lines[kept]
+    return np.where(space[kept], np.where(broken, 10, 32), data[kept]).astype(np.uint8).tobytes(), kept
+
+
 class Scanner:
     def __init__(self, rules: list[Rule], phrases: dict[str, str]):
         self.by_keyword = defaultdict(list)
@@ -46,8 +57,11 @@ class Scanner:
     def detections(self, low: bytes) -> list[dict]:
         """Label, byte range and score of what the rules find in a lower-case text, without contained ones."""
         flat = b" ".join(low.split())
-        found = [(m.start(), m.end(), rule) for keyword, rules in self.by_keyword.items() if keyword in flat
-                 for pattern, rule in rules for m in pattern.finditer(low)]
+        rules = [r for keyword, rules in self.by_keyword.items() if keyword in flat for r in rules]
+        if not rules:
+            return []
+        text, place = single_spaced(low)
+        found = [(int(place[m.start()]), int(place[m.end() - 1]) + 1, rule) for pattern, rule in rules for m in pattern.finditer(text)]
         kept, reach = [], defaultdict(int)  # reach: how far the kept detections of a priority extend
         for start, end, rule in sorted(found, key=lambda x: (x[0], -x[1], -x[2].priority, x[2].label)):
             if all(to < end for priority, to in reach.items() if priority >= rule.priority):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import zlib
 from typing import Iterator
 
@@ -74,12 +75,16 @@ def write_streams(pages: DataFrame, folder: str) -> None:
 
 
 def inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """The bytes in a gzip file of one or more members."""
+    """The bytes in a gzip file of one or more members, in pieces of at most ``_READ_BYTES``."""
     machine = zlib.decompressobj(31)
     for chunk in chunks:
         while chunk:
-            yield machine.decompress(chunk)
-            chunk = machine.unused_data
+            piece = machine.decompress(chunk, _READ_BYTES)
+            yield piece
+            while len(piece) == _READ_BYTES and not machine.eof:  # more may wait inside, even without further input
+                piece = machine.decompress(machine.unconsumed_tail, _READ_BYTES)
+                yield piece
+            chunk = machine.unused_data if machine.eof else machine.unconsumed_tail
             if machine.eof:
                 machine = zlib.decompressobj(31)
 
@@ -96,7 +101,7 @@ def records(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
             rest.extend(more)
         return True
 
-    while fill(lambda: rest.strip(b"\r\n")):
+    while fill(lambda: re.search(rb"[^\r\n]", rest)):
         if not fill(lambda: b"\r\n\r\n" in rest):
             raise ValueError("the archive ends inside a record's header")
         header = bytes(rest[:rest.index(b"\r\n\r\n")])

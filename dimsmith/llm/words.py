@@ -69,12 +69,13 @@ def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data, offsets - offsets[0]
 
 
-def steps(offsets: np.ndarray, size: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut texts into runs of about ``size`` bytes, never inside a text."""
+def steps(offsets: np.ndarray, size: int = STEP_BYTES, most: int | None = None) -> Iterator[tuple[int, int]]:
+    """Cut texts into runs of about ``size`` bytes and at most ``most`` texts, never inside a text."""
     at, n = 0, len(offsets) - 1
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
-        yield at, min(to, n)
+        to = min(to, n, at + (most or n))
+        yield at, to
         at = to
 
 
