@@ -114,8 +114,9 @@ def with_copies(docs: DataFrame, text: str = "text", weights: tuple[int, ...] =
                                 F.size(word_array(F.col(text))).cast("long").alias("size")), "mix-sizes")
     sources = source_targets(sizes, weights)
     counts = sizes.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / ROUNDED_TOGETHER).alias("groups"))
-    sources = sources.join(balanced_multipliers(sizes, sources), "source_no", "left").join(
-        counts, F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    # As a stored table its size is known, so Spark can tell whether documents must move to meet it.
+    sources = written(sources.join(balanced_multipliers(sizes, sources), "source_no", "left").join(
+        counts, F.col("source").eqNullSafe(F.col("_source"))).drop("source"), "mix-rates")
     size = F.col("size")
     rate = F.when((size == 0) | (F.col("target") <= 0), 0.0).when(F.col("multiplier").isNull(), float(MOST_COPIES)).otherwise(
         _rate(F.col("multiplier"), size))
