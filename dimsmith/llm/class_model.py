@@ -1,9 +1,10 @@
 """Language-model scoring with word classes (a Brown class bigram model).
 
-P(word | previous word) = P(class | previous class) * P(word | class). The most frequent words are put into
-classes by exchange clustering: each word moves to the class where it raises the likelihood of the corpus most,
-until few words move. All other words belong to classes by their last letter. Class transitions and word counts
-come from the whole training text; the counts of rare words stay distributed.
+P(word | previous word) = P(class | previous class) * P(word | class). Words are put into classes by exchange
+clustering: each word moves to the class where it raises the likelihood of the corpus most. The most frequent ones
+are exchanged one by one until few move. They settle what the classes are; then Spark counts the classes around all
+other frequent words and moves these at once, in rounds over the whole training text. Only rare words, which show
+too few neighbours to tell, belong to classes by their last letter; their counts stay distributed.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from dimsmith.llm.storage import written
 from dimsmith.llm.words import steps, text_buffers, words
 
-#: Words whose counts every task has at hand.
+#: About how many words have a class by their neighbours, and a count that every task has at hand.
 FREQUENT = 65_536
-#: Of these, the words that are clustered one by one.
+#: Of these, the words that are exchanged one by one.
 CLUSTERED = 1_000
+#: Rounds in which all others are exchanged at once.
+ROUNDS = 2
 CLASSES = 40
 OPEN_CLASSES = 12
 SWEEPS = 4
@@ -32,9 +35,10 @@ def _lower_words(texts):
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Hashes of the ``FREQUENT`` most frequent words, most frequent first.
+    """Hashes of the most frequent words, most frequent first: at most ``FREQUENT``.
 
-    All words are counted, so the result does not depend on how the texts are dealt to tasks.
+    All words are counted, so the result does not depend on how the texts are dealt to tasks. The least count that
+    a word needs is found from how many words have each count, rounded down to seven binary digits.
     """
     def count(batches):
         for batch in batches:
@@ -42,19 +46,26 @@ def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
             hashes, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["h", "n"])
 
-    top = docs.select(text).mapInArrow(count, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
-    rows = top.orderBy(F.desc("n"), "h").limit(FREQUENT).collect()
-    return np.array([r["h"] for r in rows], dtype=np.int64).view(np.uint64)
+    total = written(docs.select(text).mapInArrow(count, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n")), "word-counts")
+    level = F.expr("n - n % CAST(pow(2, greatest(length(bin(n)) - 7, 0)) AS BIGINT)")
+    least, room = 1 << 62, FREQUENT
+    for r in total.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
+        room -= r["n"]
+        if room < 0:
+            break
+        least = r["level"]
+    rows = total.where(F.col("n") >= least).collect()
+    return np.array([r["h"] for r in sorted(rows, key=lambda r: (-r["n"], r["h"]))], dtype=np.int64).view(np.uint64)
 
 
 class Vocabulary:
     """Maps words to symbols: clustered words, then one per open class, then the end of a text."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, clustered: int = CLUSTERED):
         self.order = np.argsort(hashes)
         self.sorted = hashes[self.order]
         self.n = len(hashes)
-        self.clustered = min(CLUSTERED, self.n)
+        self.clustered = min(clustered, self.n)
         self.end = self.clustered + OPEN_CLASSES
 
     def symbols(self, found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,7 +150,75 @@ def _counted(docs: DataFrame, vocabulary: Vocabulary, text: str) -> tuple[np.nda
     return single, double.reshape(size, size)
 
 
-def class_scores(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
+class Classes:
+    """The class of every word: by symbol, or by its rank among the frequent words once it has been moved."""
+
+    def __init__(self, vocabulary: Vocabulary, by_symbol: np.ndarray):
+        self.vocabulary, self.by_symbol = vocabulary, by_symbol
+        self.by_rank = np.full(vocabulary.n + 1, -1)  # the last entry is for words without a rank
+        self.by_rank[:vocabulary.clustered] = by_symbol[:vocabulary.clustered]
+
+    def line(self, found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rank and open class of each word, and the classes of all tokens, with an end behind each text's words."""
+        rank, symbol, kind = self.vocabulary.symbols(found)
+        own = np.where(self.by_rank[rank] >= 0, self.by_rank[rank], self.by_symbol[symbol])
+        return rank, kind, np.insert(own, found.first[1:], CLASSES - 1)
+
+
+def _class_counts(docs: DataFrame, classes: Classes, text: str, neighbours: bool) -> DataFrame:
+    """How often (``n``) a class follows a class: ``word`` is null and ``place`` is first * CLASSES + second.
+
+    With ``neighbours`` also how often a class stands before a frequent word that is not exchanged singly (``word``
+    is its rank, ``place`` the class), or behind it (``place`` is CLASSES more).
+    """
+    first_rank = classes.vocabulary.clustered
+
+    def count(batches):
+        for batch in batches:
+            keys = [np.zeros(0, np.int64)]
+            for found, _, _ in _lower_words(batch.column(text)):
+                rank, _, line = classes.line(found)
+                before = np.append(CLASSES - 1, line[:-1])
+                keys.append(-1 - (before * CLASSES + line))
+                if neighbours:
+                    at = np.arange(len(rank)) + np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))  # place in the line
+                    at, rank = at[rank >= first_rank], rank[rank >= first_rank]
+                    keys += [rank * 2 * CLASSES + before[at], rank * 2 * CLASSES + CLASSES + line[at + 1]]
+            key, n = np.unique(np.concatenate(keys), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+
+    sums = docs.select(text).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    word = F.when(F.col("key") >= 0, F.floor(F.col("key") / (2 * CLASSES)))
+    return sums.select(word.alias("word"), F.when(F.col("key") >= 0, F.col("key") % (2 * CLASSES)).otherwise(-1 - F.col("key")).alias("place"), "n")
+
+
+def _joint(counts: DataFrame) -> np.ndarray:
+    joint = np.zeros(CLASSES * CLASSES)
+    for r in counts.where("word IS NULL").collect():
+        joint[r["place"]] = r["n"]
+    return joint.reshape(CLASSES, CLASSES)
+
+
+def exchange_others(docs: DataFrame, classes: Classes, text: str = "text", rounds: int = ROUNDS) -> np.ndarray:
+    """Move all frequent words that were not exchanged singly, ``rounds`` times; returns how often class follows class."""
+    spark = docs.sparkSession
+    for _ in range(rounds if classes.vocabulary.n > classes.vocabulary.clustered else 0):
+        counts = written(_class_counts(docs, classes, text, neighbours=True), "class-neighbours")
+        joint = _joint(counts)
+        behind = np.log((joint + 0.5) / (joint.sum(axis=0) + 0.5 * CLASSES))  # [class before, own class]
+        ahead = np.log((joint + 0.5) / (joint.sum(axis=1, keepdims=True) + 0.5 * CLASSES)).T  # [class behind, own class]
+        # Whole numbers add up to the same in any order, so every run moves the same words.
+        gain = np.rint(np.vstack([behind, ahead])[:, :-1] * 10_000).astype(int).tolist()
+        gains = spark.createDataFrame(list(enumerate(gain)), "place BIGINT, gain ARRAY<BIGINT>")
+        totals = counts.where("word IS NOT NULL").join(F.broadcast(gains), "place").groupBy("word").agg(
+            *[F.sum(F.col("n") * F.col("gain")[c]).alias(f"c{c}") for c in range(CLASSES - 1)])
+        best = F.array_max(F.array(*[F.struct(F.col(f"c{c}").alias("gain"), F.lit(-c).alias("c")) for c in range(CLASSES - 1)]))
+        for r in totals.select("word", (-best["c"]).alias("c")).collect():  # at most FREQUENT
+            classes.by_rank[r["word"]] = r["c"]
+    return _joint(_class_counts(docs, classes, text, neighbours=False))
+
+
+def class_scores(docs: DataFrame, training: Column, text: str = "text", clustered: int = CLUSTERED) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every document.
 
     ``training`` tells the rows that the model learns from. Tokens are words, A-Z taken as a-z, and one end per
@@ -148,11 +227,10 @@ def class_scores(docs: DataFrame, training: Column, text: str = "text") -> DataF
     """
     docs = docs.select("doc_id", text, F.coalesce(training, F.lit(False)).alias("_training"))
     learned = docs.where("_training")
-    vocabulary = Vocabulary(frequent_words(learned, text))
+    vocabulary = Vocabulary(frequent_words(learned, text), clustered)
     single, pairs = _counted(learned, vocabulary, text)
-    place = exchange_classes(pairs.astype(np.float64))
-    member = np.eye(CLASSES)[place]
-    joint = member.T @ pairs @ member
+    classes = Classes(vocabulary, exchange_classes(pairs.astype(np.float64)))
+    joint = exchange_others(learned, classes, text)
     step = np.log10((joint + 0.5) / (joint.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
     n_end = int(pairs[:, -1].sum())
     log_count = np.log10(single[1:] + 0.5)
@@ -161,8 +239,7 @@ def class_scores(docs: DataFrame, training: Column, text: str = "text") -> DataF
         for batch in batches:
             columns = [[] for _ in range(5)]
             for found, a, b in _lower_words(batch.column(text)):
-                rank, symbol, kind = vocabulary.symbols(found)
-                line = place[vocabulary.with_ends(symbol, found.first)]
+                rank, kind, line = classes.line(found)
                 first = found.first + np.arange(b - a + 1)
                 moves = np.append(0, np.cumsum(step[np.append(CLASSES - 1, line[:-1]), line]))
                 known = np.append(0, np.cumsum(np.where(rank >= 0, log_count[np.maximum(rank, 0)] if vocabulary.n else 0.0, 0.0)))
@@ -203,11 +280,9 @@ def class_scores(docs: DataFrame, training: Column, text: str = "text") -> DataF
 
     tokens = int(pairs.sum())
     types = int((single[1:] > 0).sum()) + sum(new) + (n_end > 0)
-    words_in = np.bincount(place[:vocabulary.clustered], minlength=CLASSES).astype(float)
-    # Frequent words that are not clustered count with the open classes; their kinds matter little for smoothing.
-    spare = max(vocabulary.n - vocabulary.clustered, 0) / OPEN_CLASSES
-    np.add.at(words_in, place[vocabulary.clustered:vocabulary.end], np.array(new) + spare)
-    words_in[place[vocabulary.end]] += 1
+    words_in = np.bincount(classes.by_rank[:-1], minlength=CLASSES).astype(float)
+    np.add.at(words_in, classes.by_symbol[vocabulary.clustered:vocabulary.end], new)
+    words_in[CLASSES - 1] += 1
     norm = np.log10(joint.sum(axis=0) + 0.5 * (words_in + 1))
     n_tokens = F.aggregate("classes", F.lit(0).cast("bigint"), lambda s, x: s + x)
     weights = F.array(*[F.lit(float(x)) for x in norm])
