@@ -30,6 +30,8 @@ DEPTH = 5
 MIN_DEPTH = 2
 #: How many documents behind a document in a sorted order are compared with it.
 NEIGHBOURS = 16
+#: The same for a crowded region, whose documents are compared completely later on.
+CROWDED_NEIGHBOURS = 3
 #: How far, in standard deviations, signatures may agree less than the wanted similarity. A link is refused
 #: by chance about once in 10^8.
 SLACK = 5.6
@@ -43,6 +45,8 @@ BLOCK_SHINGLES = 4_000_000
 MAX_BROADCAST_IDS = 2_000_000
 #: Partners that each component tries in the rounds of confirming; the last round tries all.
 ROUNDS = (2, 12, None)
+#: Parts in which the partners of a component are ranked first, so that no task ranks all of a large one.
+RANK_PARTS = 64
 
 _MULTIPLIERS = np.random.RandomState(11).randint(1, 2**62, TREES * DEPTH).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("labels", pa.binary()), ("sketch", pa.binary())])
@@ -100,7 +104,9 @@ def candidates(signed: DataFrame) -> DataFrame:
         near = F.when(F.lead("start", k).over(window) == F.col("start"), F.lead("doc_id", k).over(window))
         placed = placed.withColumn(f"near{k}", near)
     # The first document of a region joins those that are near it, but have many others in between.
-    placed = placed.withColumn("near0", F.min("doc_id").over(Window.partitionBy("chunk", "start")))
+    region = Window.partitionBy("chunk", "start")
+    placed = placed.withColumn("near0", F.min("doc_id").over(region)).withColumn("crowded", F.count("*").over(region) > NEIGHBOURS + 1)
+    placed = placed.withColumns({f"near{k}": F.when(~F.col("crowded"), F.col(f"near{k}")) for k in range(CROWDED_NEIGHBOURS + 1, NEIGHBOURS + 1)})
     near = F.array_compact(F.array(*[f"near{k}" for k in range(NEIGHBOURS + 1)]))
     pairs = placed.select("doc_id", F.explode(near).alias("other")).where("doc_id != other")
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
@@ -266,6 +272,19 @@ def _apart(pairs: DataFrame, component: DataFrame | None) -> DataFrame:
     return left.where("ca != cb")
 
 
+def _first_partners(pairs: DataFrame, end: str, most: int) -> DataFrame:
+    """``pairs`` with ``first_<end>``: whether a pair is among the ``most`` that agree best of its component.
+
+    Only pairs that are first in their part of a component are ranked in all of it.
+    """
+    order = [F.desc("alike"), "a", "b"]
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(RANK_PARTS))
+    ranked = pairs.withColumn("_part", part).withColumn("_rank", F.row_number().over(Window.partitionBy(end, "_part").orderBy(*order)))
+    ranked = ranked.withColumn("_part", F.when(F.col("_rank") > most, F.col("_part")))
+    place = F.row_number().over(Window.partitionBy(end, "_part").orderBy(*order))
+    return ranked.withColumn(f"first_{end}", F.col("_part").isNull() & (place <= most)).drop("_part", "_rank")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every document: the smallest doc_id it is linked to by a chain.
 
@@ -283,10 +302,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
     for most in ROUNDS:
         left = _apart(pairs, component)
         if most:
-            order = [F.desc("alike"), "a", "b"]
-            for end in ("ca", "cb"):
-                left = left.withColumn(f"n{end}", F.row_number().over(Window.partitionBy(end).orderBy(*order)))
-            tried = written(left.where((F.col("nca") <= most) | (F.col("ncb") <= most)).select("a", "b", "alike"), "tried")
+            tried = written(_first_partners(_first_partners(left, "ca", most), "cb", most).where("first_ca OR first_cb").select("a", "b", "alike"), "tried")
         else:
             tried = written(left.select("a", "b", "alike"), "tried")
         found = written(_similar(tried, sets, percent), "similar")
