@@ -31,8 +31,7 @@ def _decoded_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    # Parsed before copies are dropped, so the shuffle carries only the columns a query uses.
-    return rec.distinct_seq(rec.parse_changes(rec.decode_records(rec.topic_records(tables.changes(spark, folder)))))
+    return rec.parsed_distinct(tables.changes(spark, folder))
 
 
 def _changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ class OrderView:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.standing.last_version() > batch_id:
             return
-        log = rec.changelog_view(rec.parse_changes(rec.decode_records(rec.topic_records(batch))))
+        log = rec.changelog_view(rec.parsed_records(batch))
         found = current.row_versions(log, self.columns, [ORDERS, self.table]).persist()
         of = lambda table: found.where(F.col("table_name") == table).drop("table_name")
         orders, rows = self._merge(self.orders, of(ORDERS), batch_id), self._merge(self.rows, of(self.table), batch_id)

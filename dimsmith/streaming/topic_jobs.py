@@ -64,7 +64,7 @@ def run_upsert_topic_write(changes: DataFrame, table_name: str, topic: str, work
     replayed change is published again with the same seq, which a keyed topic tolerates.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log = rec.changelog_view(rec.distinct_seq(rec.parse_changes(rec.decode_records(rec.topic_records(batch)))))
+        log = rec.changelog_view(rec.parsed_distinct(batch))
         rows = log.where((F.col("table_name") == table_name) & F.col("type").isin("insert", "update", "delete")
                          & F.try_element_at("data", F.lit("id")).isNotNull())
         records = keyed.upsert_records(rows.select("seq", "data", (F.col("type") == "delete").alias("deleted")), "id", "deleted")
