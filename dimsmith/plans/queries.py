@@ -194,8 +194,8 @@ def dim_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_row_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every dimension row with the seq interval it stood."""
-    plan = _plan(spark, folder)
-    return upsert.row_versions(plan.write_cells, chunk_source=plan.changes.select("seq"))
+    from dimsmith.plans.stored import row_history
+    return row_history(spark, folder)
 
 
 def dim_change_feed(spark: SparkSession, folder: str) -> DataFrame:
