@@ -3,6 +3,7 @@
 import pytest
 
 from dimsmith.plans import queries as q
+from dimsmith.streaming import dimension_stream, jobs
 from tests.test_golden import GOLDEN_EVENTS, GOLDEN_RULES, changes_df, rules_df
 
 
@@ -17,3 +18,15 @@ def folder(spark, scratch):
 def test_result_is_made_from_stored_rows(spark, folder, capsys, query):
     query(spark, folder).explain()
     assert "EvalPython" not in capsys.readouterr().out
+
+
+def test_published_rows_come_from_the_records_parsed_for_the_log(spark, folder, capsys, monkeypatch):
+    def shown(rows, *args):
+        rows.explain()
+        return original(rows, *args)
+
+    original = dimension_stream.json_records
+    monkeypatch.setattr(dimension_stream, "json_records", shown)
+    assert jobs.topic_sink(spark, folder).count() > 0
+    plan = capsys.readouterr().out
+    assert "EvalPython" in plan and plan.index("InMemoryRelation") < plan.index("EvalPython")
