@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators import current, keyed, orders, records as rec, routing, rules, scan, upsert
 from dimsmith.plans.dimension_job import DimensionPlan
+from dimsmith.session import new_work_dir
 from dimsmith.sources import tables
 
 BOOTSTRAP_START = "bootstrap-start"
@@ -26,6 +27,13 @@ def _plan(spark: SparkSession, folder: str, upto: int | None = None, after: int
     return DimensionPlan(tables.changes(spark, folder), tables.rule_stream(spark, folder), upto, after)
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, for results that a query reads more than once."""
+    path = new_work_dir(df.sparkSession, purpose) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _decoded_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return rec.decode_records(rec.distinct_seq(rec.topic_records(tables.changes(spark, folder))))
 
@@ -355,9 +363,15 @@ def _bootstrap_runs(log: DataFrame) -> DataFrame:
 def bootstrap_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Cells where a reloaded row differs from the stored row just before the reload."""
     plan = _plan(spark, folder)
-    log = rec.changelog_view(plan.parsed.dropDuplicates(["seq"]))
+    # Both are read several times; stored, they keep the topic from being parsed each time.
+    parsed = plan.persist_parsed()
+    try:
+        log = _stored(rec.changelog_view(rec.distinct_seq(parsed)).select("seq", "database", "table_name", "type"), "reload-log")
+        writes = _stored(plan.writes.select("seq", "offset", "sink_table", "pk", "type", "data"), "reload-writes")
+    finally:
+        parsed.unpersist()
     runs = _bootstrap_runs(log)
-    reloads = plan.writes.where(F.col("type") == BOOTSTRAP_INSERT).dropDuplicates(["seq"])
+    reloads = writes.where(F.col("type") == BOOTSTRAP_INSERT).dropDuplicates(["seq"])
     meta = log.select("seq", "database", "table_name")
     side = runs.select(F.col("database").alias("_db"), F.col("table_name").alias("_tn"),
                        "start_seq", "complete_seq")
@@ -373,7 +387,7 @@ def bootstrap_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     # The stored cell just before start_seq: the latest write with a smaller seq. Reloads
     # are few, so each write meets at most a few probes; the latest is a partial aggregate.
     probes = reloaded.select("sink_table", "pk", "column_name", "start_seq").distinct()
-    stored = (plan.write_cells.join(probes, ["sink_table", "pk", "column_name"])
+    stored = (upsert.write_cells(writes).join(probes, ["sink_table", "pk", "column_name"])
               .where(F.col("seq") < F.col("start_seq"))
               .groupBy("start_seq", "sink_table", "pk", "column_name")
               .agg(F.max_by(F.struct(F.col("cell_value").alias("v")), "seq").alias("_stored")))
