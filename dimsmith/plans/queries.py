@@ -312,7 +312,7 @@ def dim_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def dim_null_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of empty cells per non-key column of every target that has rows."""
     plan = _plan(spark, folder)
-    cells = plan.cells
+    cells = _stored(plan.cells, "null-rates")
     rows = cells.groupBy("sink_table").agg(F.count_distinct("pk").alias("rows"))
     filled = (cells.where(F.col("cell_value").isNotNull())
               .groupBy("sink_table", "column_name").agg(F.count("*").alias("filled")))

@@ -14,7 +14,7 @@ def folder(spark, scratch):
     return scratch
 
 
-@pytest.mark.parametrize("query", [q.dim_row_history, q.bootstrap_reconcile])
+@pytest.mark.parametrize("query", [q.dim_row_history, q.bootstrap_reconcile, q.dim_null_rates])
 def test_result_is_made_from_stored_rows(spark, folder, capsys, query):
     query(spark, folder).explain()
     assert "EvalPython" not in capsys.readouterr().out
