@@ -32,3 +32,10 @@ def test_records_of_one_full_split_are_dealt_over_all_cores(spark, scratch):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(sizes) == 4_000 and max(sizes) < 1_000
+
+
+def test_parts_of_a_larger_input_are_not_larger(spark, monkeypatch):
+    monkeypatch.setattr(rec, "ROWS_PER_PART", 100)
+    for n in (2_000, 8_000):
+        sizes = [r["count"] for r in rec.spread(spark.range(n).withColumnRenamed("id", "seq")).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == n and max(sizes) < 200
