@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import json_members
 from dimsmith.operators import records as rec
+from dimsmith.streaming.dimension_stream import DimensionBatchWriter
 
 
 def test_parser_holds_few_parsed_texts_at_a_time():
@@ -39,3 +40,13 @@ def test_parts_of_a_larger_input_are_not_larger(spark, monkeypatch):
     for n in (2_000, 8_000):
         sizes = [r["count"] for r in rec.spread(spark.range(n).withColumnRenamed("id", "seq")).groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == n and max(sizes) < 200
+
+
+def test_stream_keeps_a_batch_in_small_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(rec, "ROWS_PER_PART", 100)
+    seen = []
+    monkeypatch.setattr(DimensionBatchWriter, "_apply", lambda self, batch, batch_id: seen.extend(
+        r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()))
+    batch = spark.range(4_000).coalesce(1).select(F.col("id").alias("seq"), F.lit("change").alias("kind"))
+    DimensionBatchWriter(spark, None, scratch)(batch, 0)
+    assert sum(seen) == 4_000 and max(seen) < 200
